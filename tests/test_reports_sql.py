@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadprofile.plans import network
+from loadprofile.plans import energy, network
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -13,6 +13,22 @@ CASES = [
     (network.load_duration_curve, network.LOAD_DURATION_CURVE_SQL),
 ]
 
+CASES += [
+    (energy.daily_energy_stats, energy.DAILY_ENERGY_STATS_SQL),
+    (energy.monthly_energy, energy.MONTHLY_ENERGY_SQL),
+    (energy.iso_week_energy, energy.ISO_WEEK_ENERGY_SQL),
+    (energy.rolling_7day_energy, energy.ROLLING_7DAY_ENERGY_SQL),
+    (energy.week_over_week_change, energy.WEEK_OVER_WEEK_CHANGE_SQL),
+    (energy.household_peak_day, energy.HOUSEHOLD_PEAK_DAY_SQL),
+    (energy.peak_slot_per_household_day, energy.PEAK_SLOT_PER_HOUSEHOLD_DAY_SQL),
+    (energy.top_households_by_month, energy.TOP_HOUSEHOLDS_BY_MONTH_SQL),
+    (energy.baseload_per_household, energy.BASELOAD_PER_HOUSEHOLD_SQL),
+    (energy.unpivot_half_hours, energy.UNPIVOT_HALF_HOURS_SQL),
+    (energy.hourly_energy_with_weather, energy.HOURLY_ENERGY_WITH_WEATHER_SQL),
+    (energy.consumption_anomalies, energy.CONSUMPTION_ANOMALIES_SQL),
+    (energy.daily_active_households, energy.DAILY_ACTIVE_HOUSEHOLDS_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

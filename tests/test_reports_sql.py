@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadprofile.plans import energy, network
+from loadprofile.plans import energy, network, quality
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -29,6 +29,18 @@ CASES += [
     (energy.daily_active_households, energy.DAILY_ACTIVE_HOUSEHOLDS_SQL),
 ]
 
+CASES += [
+    (quality.missing_slots_report, quality.MISSING_SLOTS_REPORT_SQL),
+    (quality.coverage_gaps, quality.COVERAGE_GAPS_SQL),
+    (quality.duplicate_readings_report, quality.DUPLICATE_READINGS_REPORT_SQL),
+    (quality.orphan_readings, quality.ORPHAN_READINGS_SQL),
+    (quality.households_without_readings, quality.HOUSEHOLDS_WITHOUT_READINGS_SQL),
+    (quality.household_lifespan, quality.HOUSEHOLD_LIFESPAN_SQL),
+    (quality.weather_coverage_report, quality.WEATHER_COVERAGE_REPORT_SQL),
+    (quality.weather_hourly_dedup, quality.WEATHER_HOURLY_DEDUP_SQL),
+    (quality.flat_meter_days, quality.FLAT_METER_DAYS_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

@@ -49,20 +49,21 @@ def slot_sums(readings: DataFrame, keys: list[str], prefix_sum: str = "s_", pref
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for s in SLOTS:
-        aggs.append(F.sum(s).alias(prefix_sum + s))
+        aggs.append(S.total(s).alias(prefix_sum + s))
         aggs.append(F.count(s).alias(prefix_count + s))
     return readings.groupBy(*keys).agg(*aggs)
 
 
 def profile_means(grouped: DataFrame, keys: list[str], weight: str | None = None,
-                  prefix_sum: str = "s_", prefix_count: str = "n_") -> DataFrame:
+                  prefix_sum: str = "s_", prefix_count: str = "n_", extra=()) -> DataFrame:
     """Combine ``slot_sums`` rows per ``keys`` into slot means and a row count.
 
     ``weight`` names a column that multiplies each partial row (the number of
-    matching dimension lines), so that joined-row semantics are preserved.
+    matching dimension lines), so that joined-row semantics are preserved;
+    ``extra`` adds further aggregate columns after ``rows``.
     """
     w = F.col(weight) if weight else F.lit(1)
-    aggs = [F.sum(F.col("rows") * w).alias("rows")]
+    aggs = [F.sum(F.col("rows") * w).alias("rows"), *extra]
     for s in SLOTS:
-        aggs.append((F.sum(F.col(prefix_sum + s) * w) / F.sum(F.col(prefix_count + s) * w)).alias(s))
+        aggs.append((S.total(F.col(prefix_sum + s) * w) / F.sum(F.col(prefix_count + s) * w)).alias(s))
     return grouped.groupBy(*keys).agg(*aggs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadprofile.plans import energy, network, quality
+from loadprofile.plans import energy, network, quality, segments
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -41,6 +41,19 @@ CASES += [
     (quality.flat_meter_days, quality.FLAT_METER_DAYS_SQL),
 ]
 
+CASES += [
+    (segments.acorn_load_share, segments.ACORN_LOAD_SHARE_SQL),
+    (segments.load_profile_by_acorn, segments.LOAD_PROFILE_BY_ACORN_SQL),
+    (segments.load_profile_by_daytype, segments.LOAD_PROFILE_BY_DAYTYPE_SQL),
+    (segments.seasonal_profile, segments.SEASONAL_PROFILE_SQL),
+    (segments.holiday_effect, segments.HOLIDAY_EFFECT_SQL),
+    (segments.weather_daily, segments.WEATHER_DAILY_SQL),
+    (segments.weather_icon_effect, segments.WEATHER_ICON_EFFECT_SQL),
+    (segments.temperature_correlation, segments.TEMPERATURE_CORRELATION_SQL),
+    (segments.heating_sensitivity, segments.HEATING_SENSITIVITY_SQL),
+    (segments.tariff_monthly_comparison, segments.TARIFF_MONTHLY_COMPARISON_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadprofile.plans import energy, network, quality, segments
+from loadprofile.plans import energy, enrich, network, quality, segments, staging
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -54,6 +54,17 @@ CASES += [
     (segments.tariff_monthly_comparison, segments.TARIFF_MONTHLY_COMPARISON_SQL),
 ]
 
+CASES += [
+    (segments.acorn_categories, enrich.ACORN_CATEGORIES_SQL),
+    (enrich.calendar_days, enrich.CALENDAR_DAYS_SQL),
+    (enrich.extract_analytics, enrich.EXTRACT_ANALYTICS_SQL),
+    (enrich.publish_analytics, enrich.PUBLISH_ANALYTICS_SQL),
+    (enrich.publish_analytics_history, enrich.PUBLISH_ANALYTICS_HISTORY_SQL),
+    (enrich.daily_refresh, enrich.DAILY_REFRESH_SQL),
+    (staging.stage_readings, staging.STAGE_READINGS_SQL),
+    (staging.validate_readings, staging.VALIDATE_READINGS_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadprofile.plans import energy, enrich, network, quality, segments, staging
+from loadprofile.plans import deliveries, energy, enrich, network, quality, segments, staging
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -65,6 +65,11 @@ CASES += [
     (staging.validate_readings, staging.VALIDATE_READINGS_SQL),
 ]
 
+CASES += [
+    (deliveries.resent_changes_report, deliveries.RESENT_CHANGES_REPORT_SQL),
+    (deliveries.readings_with_deliveries, deliveries.READINGS_WITH_DELIVERIES_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

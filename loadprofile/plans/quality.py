@@ -231,7 +231,11 @@ WHERE {Q.present_count()} = 48 AND list_min({Q.slot_array()}) = list_max({Q.slot
 
 def fill_missing_slots(spark: SparkSession, root: str) -> DataFrame:
     """Every reading row with interior NULL slots filled by straight-line interpolation."""
-    rows = tables.meter_days(spark, root)
+    return fill_gaps(tables.meter_days(spark, root))
+
+
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """Fill each row's interior NULL slots linearly; ``filled`` counts the filled slots."""
     filled = rows.select("LCLid", "day", S.values().alias("v"), S.interpolated().alias("f"))
     n_filled = F.size(F.filter(F.arrays_zip("v", "f"), lambda p: p["v"].isNull() & p["f"].isNotNull()))
     return filled.select("LCLid", "day", *[F.col("f")[i].alias(s) for i, s in enumerate(SLOTS)],

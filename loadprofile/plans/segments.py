@@ -317,10 +317,11 @@ def sample_households_by_acorn(spark: SparkSession, root: str, fraction: float =
     counts = counts.select("*", F.sum("c").over(g.orderBy("bucket")).alias("upto"),
                            F.ceil(F.lit(frac) * F.sum("c").over(g)).alias("k"))
     cut = (counts.where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("c") < F.col("k")))
-           .select("acorn_group", F.col("bucket").alias("cut_bucket"), (F.col("k") - F.col("upto") + F.col("c")).alias("need")))
-    j = keyed_hh.join(bounded_broadcast(cut), keyed_hh["acorn_group"].eqNullSafe(cut["acorn_group"]))
-    below = j.where(F.col("bucket") < F.col("cut_bucket")).select("LCLid", keyed_hh["acorn_group"])
-    edge = j.where(F.col("bucket") == F.col("cut_bucket"))
-    rank = F.row_number().over(Window.partitionBy(keyed_hh["acorn_group"]).orderBy(F.col("h"), F.col("LCLid")))
-    edge = edge.select("LCLid", keyed_hh["acorn_group"], "need", rank.alias("r")).where(F.col("r") <= F.col("need"))
+           .select(F.col("acorn_group").alias("cut_group"), F.col("bucket").alias("cut_bucket"),
+                   (F.col("k") - F.col("upto") + F.col("c")).alias("need")))
+    j = keyed_hh.join(bounded_broadcast(cut), F.col("acorn_group").eqNullSafe(F.col("cut_group")))
+    below = j.where(F.col("bucket") < F.col("cut_bucket")).select("LCLid", "acorn_group")
+    rank = F.row_number().over(Window.partitionBy("acorn_group").orderBy("h", "LCLid"))
+    edge = (j.where(F.col("bucket") == F.col("cut_bucket")).select("LCLid", "acorn_group", "need", rank.alias("r"))
+            .where(F.col("r") <= F.col("need")))
     return below.unionByName(edge.select("LCLid", "acorn_group"))

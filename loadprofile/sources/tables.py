@@ -17,6 +17,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of table ``name`` for a file stream: a one-choice glob, so a single file works as well as a folder."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema."""
     schema = TABLE_SCHEMAS[name]

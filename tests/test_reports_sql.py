@@ -70,6 +70,10 @@ CASES += [
     (deliveries.readings_with_deliveries, deliveries.READINGS_WITH_DELIVERIES_SQL),
 ]
 
+CASES += [
+    (enrich.readings_with_previous_day, enrich.READINGS_WITH_PREVIOUS_DAY_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

@@ -47,3 +47,17 @@ def test_parquet_staging_rerun_is_idempotent(spark, odd, scratch):
     stage(raw, f"{scratch}/p")
     stage(raw, f"{scratch}/p")
     assert_same_rows(read_staged(spark, f"{scratch}/p"), odd, ORDERED)
+
+
+def test_validation_splits_input_exactly(spark, odd, scratch):
+    from loadprofile.plans.staging import QUARANTINE, validate
+    raw = spark.read.parquet(f"{odd}/meter_days.parquet").select(*READINGS.fieldNames())
+    validate(raw, f"{scratch}/staged", f"{scratch}/quarantine")
+    passed = read_staged(spark, f"{scratch}/staged")
+    held = files.read_partitioned(spark, f"{scratch}/quarantine", QUARANTINE)
+    assert held.where(F.col("reason").isNull()).count() == 0
+    together = passed.unionByName(held.drop("reason"))
+    assert together.count() == raw.count()
+    assert together.exceptAll(raw).count() == 0 and raw.exceptAll(together).count() == 0
+    ok = passed.where(F.col("LCLid").rlike(r"^MAC[0-9]{9}$") & F.col("day").isNotNull())
+    assert ok.count() == passed.count()

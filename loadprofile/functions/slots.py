@@ -72,25 +72,41 @@ def values(slots=SLOTS) -> Column:
     return F.array(*_cols(slots))
 
 
-def present_values(slots=SLOTS) -> Column:
-    """The non-NULL slot values as an array, in slot order."""
-    return F.filter(values(slots), lambda x: x.isNotNull())
+def slot_max(slots=SLOTS) -> Column:
+    """Largest non-NULL slot; NULL when all are NULL."""
+    return F.greatest(*_cols(slots))
 
 
-def exact_median(arr: Column) -> Column:
-    """Exact median of a non-NULL array; the middle pair is averaged; NULL when empty."""
-    s = F.array_sort(arr)
-    n = F.size(s)
+def slot_min(slots=SLOTS) -> Column:
+    return F.least(*_cols(slots))
+
+
+def slot_median(slots=SLOTS) -> Column:
+    """Exact median of the non-NULL slots (middle pair averaged); NULL when all are NULL.
+
+    ``array_sort`` puts NULLs last, so the present values are the first n.
+    """
+    s = F.array_sort(values(slots))
+    n = present_count(slots)
     lo = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
     hi = F.element_at(s, F.floor(n / 2).cast("int") + 1)
     return F.when(n > 0, (lo + hi) / 2)
 
 
-def sample_std(arr: Column) -> Column:
-    """Sample standard deviation of a non-NULL array; NULL with fewer than two values."""
-    n = F.size(arr)
-    mean = F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / n
-    ss = F.aggregate(arr, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
+def slot_mean(slots=SLOTS) -> Column:
+    """Mean of the non-NULL slots in floating point (for spreads; totals use ``slot_sum``)."""
+    cols = _cols(slots)
+    n = present_count(cols)
+    return F.when(n > 0, _tree_sum([F.coalesce(c, F.lit(0.0)) for c in cols]) / n)
+
+
+def slot_std(mean: Column, n: Column, slots=SLOTS) -> Column:
+    """Sample standard deviation of the non-NULL slots, given their mean and count; NULL below two values.
+
+    Pass ``mean`` and ``n`` as columns computed in an earlier projection so the
+    48-term mean is evaluated once per row.
+    """
+    ss = reduce(lambda a, b: a + b, [F.coalesce((c - mean) * (c - mean), F.lit(0.0)) for c in _cols(slots)])
     return F.when(n > 1, F.sqrt(ss / (n - 1)))
 
 

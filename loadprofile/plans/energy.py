@@ -26,15 +26,15 @@ _TOTALS = f"(SELECT LCLid, day, {Q.total(Q.row_sum())} AS daily_kwh FROM {_DISTI
 def daily_energy_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct reading row: the day's energy and its half-hour statistics."""
     rows = distinct_rows(keyed(tables.meter_days(spark, root)))
-    v = S.present_values()
-    return (rows.select("LCLid", "day", S.slot_sum().alias("energy_sum"), v.alias("v"))
-            .select("LCLid", "day", "energy_sum",
-                    (F.col("energy_sum") / F.size("v")).alias("energy_mean"),
-                    F.array_max("v").alias("energy_max"),
-                    F.array_min("v").alias("energy_min"),
-                    S.exact_median(F.col("v")).alias("energy_median"),
-                    S.sample_std(F.col("v")).alias("energy_std"),
-                    F.size("v").cast("long").alias("energy_count")))
+    base = rows.select("LCLid", "day", *SLOTS, S.slot_sum().alias("energy_sum"), S.present_count().alias("n"),
+                       S.slot_mean().alias("m"))
+    return base.select("LCLid", "day", "energy_sum",
+                       (F.col("energy_sum") / F.col("n")).alias("energy_mean"),
+                       S.slot_max().alias("energy_max"),
+                       S.slot_min().alias("energy_min"),
+                       S.slot_median().alias("energy_median"),
+                       S.slot_std(F.col("m"), F.col("n")).alias("energy_std"),
+                       F.col("n").cast("long").alias("energy_count"))
 
 
 DAILY_ENERGY_STATS_SQL = f"""
@@ -173,7 +173,7 @@ BASELOAD_SLOTS = [f"hh_{i}" for i in range(2, 10)]
 def baseload_per_household(spark: SparkSession, root: str) -> DataFrame:
     """Each household's overnight baseload: exact median of its 01:00-05:00 half hours."""
     rows = distinct_rows(keyed(tables.meter_days(spark, root)))
-    vals = rows.select("LCLid", F.explode(S.present_values(BASELOAD_SLOTS)).alias("v"))
+    vals = rows.select("LCLid", F.explode(S.values(BASELOAD_SLOTS)).alias("v")).where(F.col("v").isNotNull())
     return vals.groupBy("LCLid").agg(F.median("v").alias("baseload_kwh"), F.count(F.lit(1)).alias("values"))
 
 

@@ -19,12 +19,20 @@ from loadprofile.sources import tables
 
 
 def load_curve(readings: DataFrame) -> DataFrame:
-    """Per day: each slot's total over the day's distinct rows, households and rows."""
+    """Per day: each slot's total over the day's distinct rows, households and rows.
+
+    Sums are first taken per (day, household), then per day, which also counts
+    the households as the non-NULL ids among the first level's groups; this
+    avoids a distinct-count rewrite that would carry all 48 sums through extra
+    aggregation stages.
+    """
     rows = distinct_rows(readings).where(F.col("day").isNotNull())
-    return rows.groupBy("day").agg(
-        F.count_distinct("LCLid").alias("households"),
-        F.count(F.lit(1)).alias("rows"),
-        *[S.total(s).alias(s) for s in SLOTS],
+    per_hh = rows.groupBy("day", "LCLid").agg(F.count(F.lit(1)).alias("rows"), *[F.sum(S.exact(F.col(s))).alias(s)
+                                                                                 for s in SLOTS])
+    return per_hh.groupBy("day").agg(
+        F.count("LCLid").alias("households"),
+        F.sum("rows").alias("rows"),
+        *[F.sum(s).cast("double").alias(s) for s in SLOTS],
     )
 
 

@@ -236,7 +236,6 @@ def fill_missing_slots(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_gaps(rows: DataFrame) -> DataFrame:
     """Fill each row's interior NULL slots linearly; ``filled`` counts the filled slots."""
-    filled = rows.select("LCLid", "day", S.values().alias("v"), S.interpolated().alias("f"))
-    n_filled = F.size(F.filter(F.arrays_zip("v", "f"), lambda p: p["v"].isNull() & p["f"].isNotNull()))
-    return filled.select("LCLid", "day", *[F.col("f")[i].alias(s) for i, s in enumerate(SLOTS)],
-                         n_filled.cast("int").alias("filled"))
+    filled = rows.select("LCLid", "day", S.interpolated().alias("f"), S.present_count().alias("n"))
+    out = filled.select("LCLid", "day", *[F.col("f")[i].alias(s) for i, s in enumerate(SLOTS)], "n")
+    return out.select("LCLid", "day", *SLOTS, (S.present_count() - F.col("n")).cast("int").alias("filled"))

@@ -24,14 +24,21 @@ def present_count(slots=SLOTS) -> Column:
     return reduce(lambda a, b: a + b, [c.isNotNull().cast("int") for c in _cols(slots)])
 
 
-# Energy is summed as fixed-point decimals with nine places, which is exact for
-# metered values; the total is then independent of summation order, so equal
-# totals stay equal on any partitioning and ranks are reproducible.
-EXACT = "decimal(18,9)"
+# Energy is summed in whole micro-kWh (1 mWh) as 64-bit integers, which is exact
+# for metered values; totals are then independent of summation order, so equal
+# totals stay equal on any partitioning and ranks are reproducible.  A group
+# total above 9.2e12 kWh fails (ANSI overflow) instead of wrapping.
+UNITS_PER_KWH = 1_000_000
 
 
 def exact(c: Column) -> Column:
-    return c.cast(EXACT)
+    """Energy in whole micro-kWh."""
+    return F.round(c * UNITS_PER_KWH).cast("long")
+
+
+def kwh(units: Column) -> Column:
+    """Micro-kWh back to kWh, the double nearest the exact value."""
+    return units / F.lit(float(UNITS_PER_KWH))
 
 
 def _tree_sum(terms):
@@ -41,22 +48,26 @@ def _tree_sum(terms):
 
 
 def slot_sum(slots=SLOTS) -> Column:
-    """Sum of the non-NULL slots; NULL when every slot is NULL."""
+    """Sum of the non-NULL slots of a row; NULL when every slot is NULL.
+
+    Added in a fixed order, so the result is reproducible; sums across rows
+    (``total``) round each row sum to whole micro-kWh, which removes the float
+    rounding of this step for metered values.
+    """
     cols = _cols(slots)
-    total = _tree_sum([exact(F.coalesce(c, F.lit(0.0))) for c in cols]).cast("double")
-    return F.when(present_count(cols) > 0, total)
+    return F.when(present_count(cols) > 0, _tree_sum([F.coalesce(c, F.lit(0.0)) for c in cols]))
 
 
 def total(c) -> Column:
     """Aggregate: exact sum of the non-NULL values as a double; NULL when there are none."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(exact(c)).cast("double")
+    return kwh(F.sum(exact(c)))
 
 
 def mean(c) -> Column:
     """Aggregate: exact mean of the non-NULL values; NULL when there are none."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(exact(c)).cast("double") / F.count(c)
+    return kwh(F.sum(exact(c))) / F.count(c)
 
 
 def all_null(slots=SLOTS) -> Column:

@@ -81,13 +81,13 @@ def rolling_7day_energy(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("LCLid").orderBy(C.epoch_day(F.col("day"))).rangeBetween(-6, 0)
     return totals.select(
         "LCLid", "day", "daily_kwh",
-        (F.sum(S.exact(F.col("daily_kwh"))).over(w).cast("double") / F.count("daily_kwh").over(w)).alias("avg_7d"),
+        (S.kwh(F.sum(S.exact(F.col("daily_kwh"))).over(w)) / F.count("daily_kwh").over(w)).alias("avg_7d"),
         F.count("daily_kwh").over(w).cast("int").alias("days_7d"))
 
 
 ROLLING_7DAY_ENERGY_SQL = f"""
 SELECT LCLid, day, daily_kwh,
-       CAST(sum(CAST(daily_kwh AS DECIMAL(18,9))) OVER w AS DOUBLE) / count(daily_kwh) OVER w AS avg_7d,
+       (sum(CAST(round(daily_kwh * 1000000) AS BIGINT)) OVER w / 1e6) / count(daily_kwh) OVER w AS avg_7d,
        CAST(count(daily_kwh) OVER w AS INTEGER) AS days_7d
 FROM {_TOTALS}
 WINDOW w AS (PARTITION BY LCLid ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)

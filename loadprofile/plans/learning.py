@@ -42,6 +42,7 @@ def kmeans_load_profiles(spark: SparkSession, root: str, k: int = 8, seed: int =
     shapes = normalised(mean_profiles(tables.meter_days(spark, root)))
     data = shapes.select("LCLid", "profile", array_to_vector("profile").alias("features")).persist()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
+    data.unpersist()
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     assigned = model.transform(data)
     return assigned.select("LCLid", F.col("prediction").cast("int").alias("cluster"),
@@ -157,8 +158,9 @@ def forecast_next_day_energy(spark: SparkSession, root: str, cut: date = FORECAS
     """
     feats = daily_features(spark, root)
     x = array_to_vector(F.array(*[F.col(c) for c in _FORECAST_FEATURES])).alias("features")
-    train = feats.where(F.col("day") < F.lit(cut)).select(x, F.col("daily_kwh").alias("label"))
-    model = LinearRegression(regParam=0.0, elasticNetParam=0.0).fit(train)
+    train = feats.where(F.col("day") < F.lit(cut)).select(x, F.col("daily_kwh").alias("label")).persist()
+    model = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal").fit(train)
+    train.unpersist()
     test = feats.where(F.col("day") >= F.lit(cut)).select("LCLid", "day", x)
     return model.transform(test).select("LCLid", "day", F.col("prediction").alias("predicted_kwh"))
 
@@ -185,7 +187,7 @@ def tariff_classifier(spark: SparkSession, root: str, holdout: float = 0.2, seed
         F.when(F.col("tariff") == "ToU", 1.0).when(F.col("tariff") == "Std", 0.0).alias("label"))
     bucket = (F.pmod(F.xxhash64(F.lit(seed), F.col("LCLid")), F.lit(1000)) >= int(holdout * 1000))
     data = data.withColumn("in_training", F.col("label").isNotNull() & bucket)
-    model = LogisticRegression(regParam=0.001, maxIter=200).fit(data.where("in_training"))
+    model = LogisticRegression(regParam=0.001, maxIter=100).fit(data.where("in_training"))
     scored = model.transform(data)
     p = vector_to_array("probability")[1]
     return scored.select("LCLid", "tariff", p.alias("tou_probability"),

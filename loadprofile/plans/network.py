@@ -32,7 +32,7 @@ def load_curve(readings: DataFrame) -> DataFrame:
     return per_hh.groupBy("day").agg(
         F.count("LCLid").alias("households"),
         F.sum("rows").alias("rows"),
-        *[F.sum(s).cast("double").alias(s) for s in SLOTS],
+        *[S.kwh(F.sum(s)).alias(s) for s in SLOTS],
     )
 
 

@@ -1,4 +1,4 @@
-"""Text fragments for the SQL reference queries kept beside the reports."""
+"""Text fragments for the expected-result SQL kept beside the reports."""
 
 from loadprofile.schemas import SLOTS
 
@@ -12,18 +12,18 @@ def present_count(slots=SLOTS, prefix: str = "") -> str:
 
 
 def row_sum(slots=SLOTS, prefix: str = "") -> str:
-    """Sum of the non-NULL slots of a row as nine-place decimals, NULL when all are NULL."""
+    """Sum of the non-NULL slots of a row, NULL when all are NULL."""
     total = " + ".join(f"CAST(coalesce({prefix}{s}, 0) AS DECIMAL(18,9))" for s in slots)
     return f"(CASE WHEN {present_count(slots, prefix)} > 0 THEN CAST({total} AS DOUBLE) END)"
 
 
 def total(expr: str) -> str:
-    """Exact sum of an expression's non-NULL values, as a double."""
-    return f"CAST(sum(CAST({expr} AS DECIMAL(18,9))) AS DOUBLE)"
+    """Sum of an expression's non-NULL values in whole micro-kWh, as kWh."""
+    return f"(sum(CAST(round(({expr}) * 1000000) AS BIGINT)) / 1e6)"
 
 
 def mean(expr: str) -> str:
-    return f"(CAST(sum(CAST({expr} AS DECIMAL(18,9))) AS DOUBLE) / count({expr}))"
+    return f"({total(expr)} / count({expr}))"
 
 
 def slot_array(slots=SLOTS, prefix: str = "") -> str:

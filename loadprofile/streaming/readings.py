@@ -161,7 +161,7 @@ def stream_late_readings_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_staged(spark, f"{base}/staged")
 
 
-# --- reference results ---------------------------------------------------------
+# --- expected results in SQL----------------------------------------------------
 
 _ROW_SUM = " + ".join(f"CAST(coalesce({s}, 0) AS DECIMAL(18,9))" for s in SLOTS)
 _PRESENT = " + ".join(f"CAST({s} IS NOT NULL AS INTEGER)" for s in SLOTS)
@@ -169,12 +169,13 @@ _PRESENT = " + ".join(f"CAST({s} IS NOT NULL AS INTEGER)" for s in SLOTS)
 STREAM_STAGE_READINGS_SQL = f"SELECT LCLid, day, {', '.join(SLOTS)} FROM meter_days"
 STREAM_DAILY_ENERGY_SQL = f"""
 SELECT LCLid, day,
-       CAST(sum(CAST(CASE WHEN {_PRESENT} > 0 THEN CAST({_ROW_SUM} AS DOUBLE) END AS DECIMAL(18,9))) AS DOUBLE) AS daily_kwh,
+       sum(CAST(round(CASE WHEN {_PRESENT} > 0 THEN CAST({_ROW_SUM} AS DOUBLE) END * 1000000) AS BIGINT)) / 1e6
+         AS daily_kwh,
        count(*) AS rows
 FROM (SELECT DISTINCT * FROM meter_days WHERE LCLid IS NOT NULL AND day IS NOT NULL) GROUP BY LCLid, day
 """
 STREAM_NETWORK_LOAD_SQL = f"""
-SELECT day, count(*) AS rows, {", ".join(f"CAST(sum(CAST({s} AS DECIMAL(18,9))) AS DOUBLE) AS {s}" for s in SLOTS)}
+SELECT day, count(*) AS rows, {", ".join(f"sum(CAST(round({s} * 1000000) AS BIGINT)) / 1e6 AS {s}" for s in SLOTS)}
 FROM (SELECT DISTINCT * FROM meter_days WHERE day IS NOT NULL) GROUP BY day
 """
 STREAM_LATE_READINGS_UPSERT_SQL = f"""

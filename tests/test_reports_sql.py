@@ -1,4 +1,4 @@
-"""Each report equals its SQL reference query, on the regular and the odd tables."""
+"""Each report equals its expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 

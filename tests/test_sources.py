@@ -50,7 +50,7 @@ def test_parquet_staging_rerun_is_idempotent(spark, odd, scratch):
 
 
 def test_validation_splits_input_exactly(spark, odd, scratch):
-    from loadprofile.plans.staging import QUARANTINE, validate
+    from loadprofile.plans.staging import ID_PATTERN, QUARANTINE, validate
     raw = spark.read.parquet(f"{odd}/meter_days.parquet").select(*READINGS.fieldNames())
     validate(raw, f"{scratch}/staged", f"{scratch}/quarantine")
     passed = read_staged(spark, f"{scratch}/staged")
@@ -59,5 +59,5 @@ def test_validation_splits_input_exactly(spark, odd, scratch):
     together = passed.unionByName(held.drop("reason"))
     assert together.count() == raw.count()
     assert together.exceptAll(raw).count() == 0 and raw.exceptAll(together).count() == 0
-    ok = passed.where(F.col("LCLid").rlike(r"^MAC[0-9]{9}$") & F.col("day").isNotNull())
+    ok = passed.where(F.col("LCLid").rlike(ID_PATTERN) & F.col("day").isNotNull())
     assert ok.count() == passed.count()

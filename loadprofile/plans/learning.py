@@ -187,7 +187,7 @@ def tariff_classifier(spark: SparkSession, root: str, holdout: float = 0.2, seed
         F.when(F.col("tariff") == "ToU", 1.0).when(F.col("tariff") == "Std", 0.0).alias("label"))
     bucket = (F.pmod(F.xxhash64(F.lit(seed), F.col("LCLid")), F.lit(1000)) >= int(holdout * 1000))
     data = data.withColumn("in_training", F.col("label").isNotNull() & bucket)
-    model = LogisticRegression(regParam=0.001, maxIter=100).fit(data.where("in_training"))
+    model = LogisticRegression(regParam=0.001, maxIter=50).fit(data.where("in_training"))
     scored = model.transform(data)
     p = vector_to_array("probability")[1]
     return scored.select("LCLid", "tariff", p.alias("tou_probability"),

@@ -57,6 +57,7 @@ CASES += [
 CASES += [
     (segments.acorn_categories, enrich.ACORN_CATEGORIES_SQL),
     (enrich.calendar_days, enrich.CALENDAR_DAYS_SQL),
+    (enrich.extract_ml, enrich.EXTRACT_ML_SQL),
     (enrich.extract_analytics, enrich.EXTRACT_ANALYTICS_SQL),
     (enrich.publish_analytics, enrich.PUBLISH_ANALYTICS_SQL),
     (enrich.publish_analytics_history, enrich.PUBLISH_ANALYTICS_HISTORY_SQL),

@@ -61,3 +61,19 @@ def test_validation_splits_input_exactly(spark, odd, scratch):
     assert together.exceptAll(raw).count() == 0 and raw.exceptAll(together).count() == 0
     ok = passed.where(F.col("LCLid").rlike(ID_PATTERN) & F.col("day").isNotNull())
     assert ok.count() == passed.count()
+
+
+def test_failed_publish_leaves_previous_table(spark):
+    from loadprofile.plans.enrich import private_database
+    from loadprofile.sources import jdbc
+    url, props = private_database("atomic")
+    good = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    jdbc.publish(spark, good, url, "t", props)
+    # A made-up frame whose extra column the table lacks: the insert fails inside the transaction.
+    bad = spark.createDataFrame([("c", 3.0, 1)], "k string, v double, extra int")
+    with pytest.raises(Exception):
+        jdbc.publish(spark, bad, url, "t", props)
+    assert sorted(r["k"] for r in jdbc.read_table(spark, url, "t", props).collect()) == ["a", "b"]
+    unreachable = "jdbc:derby:memory:no_such_database"
+    with pytest.raises(Exception):
+        jdbc.publish(spark, good, unreachable, "t", props)

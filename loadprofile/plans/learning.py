@@ -17,14 +17,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadprofile.functions import calendar as C
 from loadprofile.operators.lookups import bounded_broadcast, with_holiday_flag
 from loadprofile.operators.profiles import mean_profiles, normalised
 from loadprofile.operators.readings import daily_totals
 from loadprofile.operators.weather import daily_summary
-from loadprofile.schemas import SLOTS
 from loadprofile.sources import tables
 
 

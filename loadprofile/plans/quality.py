@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadprofile.functions import calendar as C
 from loadprofile.functions import slots as S
 from loadprofile.operators.lookups import bounded_broadcast
 from loadprofile.operators.readings import distinct_rows, keyed

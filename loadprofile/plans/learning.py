@@ -23,6 +23,7 @@ from loadprofile.operators.lookups import bounded_broadcast, with_holiday_flag
 from loadprofile.operators.profiles import mean_profiles, normalised
 from loadprofile.operators.readings import daily_totals
 from loadprofile.operators.weather import daily_summary
+from loadprofile.session import reliable_checkpoint
 from loadprofile.sources import tables
 
 
@@ -98,8 +99,8 @@ def similar_households_topk(spark: SparkSession, root: str, k: int = 5) -> DataF
     """
     profiles = mean_profiles(tables.meter_days(spark, root))
     norm = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda a, x: a + x * x))
-    units = (profiles.withColumn("_n", norm).where(F.col("_n") > 0)
-             .select("LCLid", F.transform("profile", lambda x: x / F.col("_n")).alias("unit")))
+    units = reliable_checkpoint(profiles.withColumn("_n", norm).where(F.col("_n") > 0)
+                                .select("LCLid", F.transform("profile", lambda x: x / F.col("_n")).alias("unit")))
     n = units.count()
     blocks = max(1, math.ceil(n / SIMILARITY_BLOCK))
     units = units.withColumn("blk", F.pmod(F.xxhash64("LCLid"), F.lit(blocks)).cast("int"))

@@ -30,3 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder name for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/loadprofile/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later stages read the saved rows instead of recomputing them, and a lost
+    executor costs no recomputation of the upstream plan.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)

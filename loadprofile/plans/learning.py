@@ -37,11 +37,14 @@ def kmeans_load_profiles(spark: SparkSession, root: str, k: int = 8, seed: int =
 
     Lloyd iterations run until no centre moves (tolerance 0), so each centre
     is the mean of its members and every household is nearest its own centre.
+    With fewer households than groups, each household is its own group.
     """
     shapes = normalised(mean_profiles(tables.meter_days(spark, root)))
-    data = shapes.select("LCLid", "profile", array_to_vector("profile").alias("features")).persist()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
-    data.unpersist()
+    data = reliable_checkpoint(shapes.select("LCLid", "profile", array_to_vector("profile").alias("features")))
+    n = data.count()
+    if n == 0:
+        return spark.createDataFrame([], "LCLid string, cluster int, distance double")
+    model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     assigned = model.transform(data)
     return assigned.select("LCLid", F.col("prediction").cast("int").alias("cluster"),

@@ -69,3 +69,12 @@ def test_tariff_classifier_scores_every_profiled_household(spark, sf001):
     assert len(out) == shapes == out["LCLid"].nunique()
     assert out["tou_probability"].between(0, 1).all()
     assert set(out["predicted_tariff"]) <= {"Std", "ToU"}
+
+
+def test_kmeans_with_fewer_households_than_groups(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    out = learning.kmeans_load_profiles(spark, root).toPandas()
+    n = normalised(mean_profiles(tables.meter_days(spark, root))).count()
+    assert len(out) == n
+    if n < 8:
+        assert out["cluster"].nunique() == n and (out["distance"] < 1e-9).all()

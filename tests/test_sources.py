@@ -77,3 +77,11 @@ def test_failed_publish_leaves_previous_table(spark):
     unreachable = "jdbc:derby:memory:no_such_database"
     with pytest.raises(Exception):
         jdbc.publish(spark, good, unreachable, "t", props)
+
+
+def test_stage_raw_csv_blocks(spark, odd, scratch):
+    from loadprofile.plans.staging import stage_raw_files
+    raw = spark.read.parquet(f"{odd}/meter_days.parquet")
+    raw.repartition(3).write.options(**files.CSV_TEXT_AS_IS).csv(f"{scratch}/blocks")
+    stage_raw_files(spark, f"{scratch}/blocks", f"{scratch}/staged")
+    assert_same_rows(read_staged(spark, f"{scratch}/staged"), odd, ORDERED)

@@ -158,11 +158,10 @@ def forecast_next_day_energy(spark: SparkSession, root: str, cut: date = FORECAS
     A linear model is fitted on days before ``cut`` and applied to every
     household day from ``cut`` on that has a total and a previous-day total.
     """
-    feats = daily_features(spark, root)
+    feats = reliable_checkpoint(daily_features(spark, root))
     x = array_to_vector(F.array(*[F.col(c) for c in _FORECAST_FEATURES])).alias("features")
-    train = feats.where(F.col("day") < F.lit(cut)).select(x, F.col("daily_kwh").alias("label")).persist()
+    train = feats.where(F.col("day") < F.lit(cut)).select(x, F.col("daily_kwh").alias("label"))
     model = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal").fit(train)
-    train.unpersist()
     test = feats.where(F.col("day") >= F.lit(cut)).select("LCLid", "day", x)
     return model.transform(test).select("LCLid", "day", F.col("prediction").alias("predicted_kwh"))
 
@@ -188,7 +187,7 @@ def tariff_classifier(spark: SparkSession, root: str, holdout: float = 0.2, seed
         "LCLid", "tariff", array_to_vector("profile").alias("features"),
         F.when(F.col("tariff") == "ToU", 1.0).when(F.col("tariff") == "Std", 0.0).alias("label"))
     bucket = (F.pmod(F.xxhash64(F.lit(seed), F.col("LCLid")), F.lit(1000)) >= int(holdout * 1000))
-    data = data.withColumn("in_training", F.col("label").isNotNull() & bucket)
+    data = reliable_checkpoint(data.withColumn("in_training", F.col("label").isNotNull() & bucket))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(data.where("in_training"))
     scored = model.transform(data)
     p = vector_to_array("probability")[1]

@@ -273,3 +273,37 @@ def approx_daily_active_households(spark: SparkSession, root: str, rsd: float =
     rows = tables.meter_days(spark, root).where(F.col("day").isNotNull())
     return rows.groupBy("day").agg(F.approx_count_distinct("LCLid", rsd).alias("households_est"),
                                    F.count(F.lit(1)).alias("rows"))
+
+
+def monthly_profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each household's load shape.
+
+    A household's shape in a month is its mean half-hourly profile over the
+    month's distinct rows, divided by the profile's sum; months with a slot
+    lacking values or a non-positive sum have no shape.  ``drift`` is the L1
+    distance (0 to 2 for non-negative shapes) between the shapes of two
+    consecutive calendar months, found by an equi-join on (household, month).
+    """
+    rows = distinct_rows(keyed(tables.meter_days(spark, root)))
+    means = rows.groupBy("LCLid", C.month_start(F.col("day")).alias("month")).agg(*[S.mean(s).alias(s) for s in SLOTS])
+    total = S.slot_sum()
+    shapes = (means.where(S.all_present() & (total > 0))
+              .select("LCLid", "month", *[(F.col(s) / total).alias(s) for s in SLOTS]))
+    prev = shapes.select("LCLid", F.add_months("month", 1).alias("month"), F.col("month").alias("prev_month"),
+                         *[F.col(s).alias("p_" + s) for s in SLOTS])
+    joined = shapes.join(prev, ["LCLid", "month"])
+    drift = sum((F.abs(F.col(s) - F.col("p_" + s)) for s in SLOTS[1:]), F.abs(F.col(SLOTS[0]) - F.col("p_" + SLOTS[0])))
+    return joined.select("LCLid", "month", "prev_month", drift.alias("drift"))
+
+
+MONTHLY_PROFILE_DRIFT_SQL = f"""
+WITH m AS (
+  SELECT LCLid, CAST(date_trunc('month', day) AS DATE) AS month,
+         {", ".join(f"{Q.mean(s)} AS {s}" for s in SLOTS)}
+  FROM {_DISTINCT_KEYED} GROUP BY 1, 2),
+s AS (
+  SELECT LCLid, month, {", ".join(f"{s} / ({' + '.join(SLOTS)}) AS {s}" for s in SLOTS)}
+  FROM m WHERE {" AND ".join(f"{s} IS NOT NULL" for s in SLOTS)} AND {' + '.join(SLOTS)} > 0)
+SELECT a.LCLid, a.month, b.month AS prev_month, {" + ".join(f"abs(a.{s} - b.{s})" for s in SLOTS)} AS drift
+FROM s a JOIN s b ON a.LCLid = b.LCLid AND a.month = CAST(b.month + INTERVAL 1 MONTH AS DATE)
+"""

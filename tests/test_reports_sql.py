@@ -27,6 +27,7 @@ CASES += [
     (energy.hourly_energy_with_weather, energy.HOURLY_ENERGY_WITH_WEATHER_SQL),
     (energy.consumption_anomalies, energy.CONSUMPTION_ANOMALIES_SQL),
     (energy.daily_active_households, energy.DAILY_ACTIVE_HOUSEHOLDS_SQL),
+    (energy.monthly_profile_drift, energy.MONTHLY_PROFILE_DRIFT_SQL),
 ]
 
 CASES += [

@@ -22,6 +22,7 @@ from loadprofile.operators.lookups import bounded_broadcast, household_attribute
 from loadprofile.operators.readings import daily_totals, distinct_rows, profile_means, slot_sums, with_row_energy
 from loadprofile.operators.weather import daily_summary
 from loadprofile.plans import sqltext as Q
+from loadprofile.plans.enrich import DEFAULT_DATE, processing_date
 from loadprofile.schemas import SLOTS, WEATHER_FLAGS
 from loadprofile.sources import tables
 
@@ -289,10 +290,9 @@ def approx_energy_quantiles_by_acorn(spark: SparkSession, root: str, accuracy: i
                                                           enumerate(["p25", "p50", "p75", "p90"])])
 
 
-def acorn_categories(spark: SparkSession, root: str, date=None) -> DataFrame:
+def acorn_categories(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
     """Demographic groups among a date's readings, with joined row counts: the one-hot categories."""
-    from loadprofile.plans.enrich import DEFAULT_DATE, processing_date
-    d = processing_date(date or DEFAULT_DATE)
+    d = processing_date(date)
     rows = tables.meter_days(spark, root).where(F.col("day") == F.lit(d)).select("LCLid")
     joined = rows.join(tables.households(spark, root).select("LCLid", "Acorn"), "LCLid")
     return (joined.where(F.col("Acorn").isNotNull()).groupBy(F.col("Acorn").alias("acorn_group"))

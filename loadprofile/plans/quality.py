@@ -158,7 +158,7 @@ FROM ids LEFT JOIN m ON ids.LCLid = m.LCLid
 def weather_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar date of the weather span: rows, whole hours present and missing, repeats, off-hour rows."""
     hourly = tables.weather_hourly(spark, root)
-    on_hour = (F.minute("time") == 0) & (F.second("time") == 0)
+    on_hour = F.date_trunc("hour", F.col("time")) == F.col("time")
     per_time = hourly.groupBy("time").agg(F.count(F.lit(1)).alias("n"),
                                           F.count_if(F.col("temperature").isNull()).alias("null_t"))
     per_day = per_time.groupBy(F.to_date("time").alias("date")).agg(
@@ -182,8 +182,8 @@ def weather_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 WEATHER_COVERAGE_REPORT_SQL = """
 WITH d AS (
   SELECT CAST(time AS DATE) AS date, count(*) AS rows,
-         count(DISTINCT time) FILTER (WHERE minute(time) = 0 AND second(time) = 0) AS hours_present,
-         count(*) FILTER (WHERE NOT (minute(time) = 0 AND second(time) = 0)) AS off_hour_rows,
+         count(DISTINCT time) FILTER (WHERE date_trunc('hour', time) = time) AS hours_present,
+         count(*) FILTER (WHERE date_trunc('hour', time) <> time) AS off_hour_rows,
          count(*) FILTER (WHERE temperature IS NULL) AS null_temperature
   FROM weather_hourly GROUP BY 1),
 r AS (SELECT CAST(time AS DATE) AS date, count(*) AS repeated_times

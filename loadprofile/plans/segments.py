@@ -68,11 +68,6 @@ FROM g
 """
 
 
-def _profile_sql(keys: str, source: str, extra: str = "") -> str:
-    means = ", ".join(f"{Q.mean('m.' + s)} AS {s}" for s in SLOTS)
-    return f"SELECT {keys}, count(*) AS rows{extra}, {means} FROM {source} GROUP BY ALL"
-
-
 def load_profile_by_acorn(spark: SparkSession, root: str) -> DataFrame:
     """Mean energy in each half hour per demographic group and tariff."""
     rows = distinct_rows(tables.meter_days(spark, root))

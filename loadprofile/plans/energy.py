@@ -286,9 +286,9 @@ def monthly_profile_drift(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = distinct_rows(keyed(tables.meter_days(spark, root)))
     means = rows.groupBy("LCLid", C.month_start(F.col("day")).alias("month")).agg(*[S.mean(s).alias(s) for s in SLOTS])
-    total = S.slot_sum()
-    shapes = (means.where(S.all_present() & (total > 0))
-              .select("LCLid", "month", *[(F.col(s) / total).alias(s) for s in SLOTS]))
+    sized = means.where(S.all_present()).select("LCLid", "month", *SLOTS, S.slot_sum().alias("total"))
+    shapes = (sized.where(F.col("total") > 0)
+              .select("LCLid", "month", *[(F.col(s) / F.col("total")).alias(s) for s in SLOTS]))
     prev = shapes.select("LCLid", F.add_months("month", 1).alias("month"), F.col("month").alias("prev_month"),
                          *[F.col(s).alias("p_" + s) for s in SLOTS])
     joined = shapes.join(prev, ["LCLid", "month"])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from loadprofile.session import run_folder
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
@@ -40,3 +43,41 @@ def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Itera
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
             yield batch.slice(first, last - first), data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
             first = last
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the shared checkpoint folder, and read back.
+
+    Unlike a checkpoint, later readers load only the columns they use.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class PieceCache(dict):
+    """Encoded token ids, as bytes, of the pieces of text that follow a space; forgets everything when full.
+
+    A space before a visible character always starts a new word for the tokenizers used here, so a text's ids are those
+    of its pieces, one after the other.  ``encode`` takes a list of pieces.  The cache only saves time: what was
+    forgotten is encoded again.
+    """
+
+    CUT = re.compile(r" (?=\S)")
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 700_000):
+        super().__init__()
+        self.encode, self.limit = encode, limit
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        firsts, rests = [], []
+        for text in texts:
+            first, *rest = self.CUT.split(text)
+            firsts.append(first)
+            rests.append(rest)
+        new = list(set().union(*rests).difference(self))
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = list(set().union(*rests))
+        self.update(zip(new, self.encode([" " + piece for piece in new])))
+        return [first + b"".join(map(self.__getitem__, rest)) for first, rest in zip(self.encode(firsts), rests)]

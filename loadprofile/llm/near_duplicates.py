@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadprofile.llm.common import documents, saved, text_blocks
 from loadprofile.llm.components import connected_components
+from loadprofile.llm.hashing import STEP, mix, powers, word_hashes
 from loadprofile.session import reliable_checkpoint
 
 SHINGLE = 5
@@ -29,49 +30,21 @@ MINIMA, BAND_ROWS = 128, 4  # at similarity 0.75, a pair shares no band key once
 DOUBT = 0.25
 
 _random = np.random.default_rng(20240229)
-_BYTE = _random.integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]  # A to Z count as a to z
-_BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _FACTOR = (_random.integers(0, 2**31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1))
 _SHIFT = _random.integers(0, 2**32, (MINIMA, 1), np.uint32)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a text of fewer words is one shingle, or none if empty."""
-    word = ~_BLANK[data]
-    first = word.copy()
-    first[1:] &= ~word[:-1]
-    last = word.copy()
-    last[:-1] &= ~word[1:]
-    inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
-    first[inner] = word[inner]
-    last[inner - 1] = word[inner - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), out=sums[1:])
-    words = _mix((sums[ends] - sums[starts]) * _powers(_UNSTEP, len(data) + 1)[starts])
+    starts, words = word_hashes(data, offsets)
     bounds = np.searchsorted(starts, offsets)
     stop = np.repeat(bounds[1:], np.diff(bounds))
     at = np.arange(len(words))
     padded = np.concatenate([words, np.zeros(SHINGLE, np.uint64)])
     shingles = np.zeros(len(words), np.uint64)
-    for i, factor in enumerate(_powers(_STEP, SHINGLE)):
+    for i, factor in enumerate(powers(STEP, SHINGLE)):
         shingles += np.where(at + i < stop, padded[i:len(words) + i] * factor, np.uint64(0))
-    shingles = _mix(shingles)
+    shingles = mix(shingles)
     sets = []
     for a, b in zip(bounds[:-1], bounds[1:]):
         one = np.sort(shingles[a:max(b - SHINGLE + 1, min(a + 1, b))])
@@ -91,10 +64,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(MINIMA):
                 minima[k, some] = np.minimum.reduceat(short * _FACTOR[k] + _SHIFT[k], at[some])
             prints[0, some] = np.add.reduceat(every, at[some])
-            prints[1, some] = np.add.reduceat(_mix(every ^ _STEP), at[some])
+            prints[1, some] = np.add.reduceat(mix(every ^ STEP), at[some])
         bands = np.repeat(np.arange(MINIMA // BAND_ROWS, dtype=np.uint64)[:, None], len(sets), 1)
         for i in range(BAND_ROWS):
-            bands = _mix(bands * _STEP + minima[i::BAND_ROWS])
+            bands = mix(bands * STEP + minima[i::BAND_ROWS])
         bits = np.zeros((4, len(sets)), np.uint64)
         for k in range(MINIMA):
             bits[k // 32] |= (minima[k] & np.uint32(3)).astype(np.uint64) << np.uint64(2 * (k % 32))

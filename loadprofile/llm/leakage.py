@@ -76,14 +76,16 @@ def hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     candidates = (positions.join(tokens, "token").select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "window")
                   .where("start >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "window")).alias("found")))
     fits = lambda c: F.split(ascii_lower(F.array_join(F.slice("w", c["start"] - F.col("shift") + 1, F.size(c["window"])), " ")), " ") == c["window"]
-    return (docs.select("doc_id", "text").join(candidates, "doc_id")
-            .select("doc_id", words("text").alias("w"), shift.alias("shift"), "found")
-            .select("doc_id", "shift", F.filter("found", lambda c: (c["start"] >= F.col("shift")) & (
-                c["start"] - F.col("shift") + F.size(c["window"]) <= F.size("w")) & fits(c)).alias("found"))
-            .where(F.size("found") > 0)
-            .select("doc_id", F.array_sort(F.array_distinct(F.transform("found", lambda c: F.struct(
-                c["start"].alias("start"), F.size(c["window"]).alias("length"))))).alias("places"),
-                F.array_distinct(F.col("found.window")).alias("windows")))
+    # Saved here, because a later filter would otherwise move down and split the text again for every candidate.
+    found = reliable_checkpoint(
+        docs.select("doc_id", "text").join(candidates, "doc_id")
+        .select("doc_id", words("text").alias("w"), shift.alias("shift"), "found")
+        .select("doc_id", F.filter("found", lambda c: (c["start"] >= F.col("shift")) & (
+            c["start"] - F.col("shift") + F.size(c["window"]) <= F.size("w")) & fits(c)).alias("found")))
+    return found.where(F.size("found") > 0).select(
+        "doc_id", F.array_sort(F.array_distinct(F.transform("found", lambda c: F.struct(
+            c["start"].alias("start"), F.size(c["window"]).alias("length"))))).alias("places"),
+        F.array_distinct(F.col("found.window")).alias("windows"))
 
 
 def covered(places: str) -> Column:

@@ -45,3 +45,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = running_sums(_BYTE[data])
     return starts, mix((sums[ends] - sums[starts]) * powers(UNSTEP, len(data) + 1)[starts])
+
+
+def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on, A to Z counting as a to z."""
+    known, factor, size = [_BYTE[data]], [np.array([STEP])], 1
+    while 2 * size <= length:
+        known.append(known[-1][:-size] * factor[-1] + known[-1][size:])
+        factor.append(factor[-1] * factor[-1])
+        size *= 2
+    out = np.zeros(max(len(data) - length + 1, 0), np.uint64)
+    at = 0
+    for level in reversed(range(len(known))):
+        if at + (1 << level) <= length:
+            out = out * factor[level] + known[level][at:at + len(out)]
+            at += 1 << level
+    return mix(out)

@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprofile.llm.common import documents, saved, text_blocks
+from loadprofile.llm.common import documents, text_blocks
 from loadprofile.llm.hashing import gram_hashes, mix
 
 WINDOW, ANCHOR = 50, 20
 MOST_WINDOWS = 64  # in one stretch
 PART_BYTES = 32_000_000  # text per partition of anchors
-INDEX_BYTES = 1_000_000  # distinct text in one index
+INDEX_BYTES = 150_000  # distinct text in one index
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +118,7 @@ def _cut(parts: int):
             text, start, count, anchor = _stretches(data, offsets)
             part = anchor % np.uint64(parts)
             key = (part << np.uint64(32) | anchor >> np.uint64(32)).view(np.int64)
-            wanted = batch.column(2)
+            wanted = batch.column(2).fill_null([])
             asked = mix(wanted.flatten().to_numpy().view(np.uint64)) ^ np.repeat(np.arange(len(wanted)), np.diff(np.asarray(wanted.offsets))).astype(np.uint64)
             keep = np.flatnonzero(np.isin(mix(key.view(np.uint64)) ^ text.astype(np.uint64), asked))
             keep = keep[np.argsort(part[keep], kind="stable")]
@@ -170,6 +170,7 @@ class RunIndex:
         group = np.cumsum(changes[self.starts]) - 1
         self.earliest = np.minimum.reduceat(samples, np.flatnonzero(changes[self.starts]))[group]
         self.sizes = sizes
+        self.run_of = np.repeat(np.arange(len(self.starts), dtype=np.int32), length)
 
     @staticmethod
     def _refine(rank: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,10 +194,10 @@ class RunIndex:
         """Walk all texts backwards in step; yields (text, position, smallest owner of the 50 bytes from there)."""
         texts, row = np.arange(len(self.sizes)), np.arange(len(self.sizes))
         left = self.sizes.copy()
-        run = np.searchsorted(self.starts, row, "right") - 1
+        run, step = self.run_of[row], self.target - self.starts
         while len(texts):
-            row = self.target[run] + row - self.starts[run]
-            run = np.searchsorted(self.starts, row, "right") - 1
+            row = row + step[run]
+            run = self.run_of[row]
             left = left - 1
             whole = left <= self.sizes[texts] - WINDOW
             yield texts[whole], left[whole], self.earliest[run[whole]]
@@ -263,11 +264,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spark, text = docs.sparkSession, docs.select("doc_id", "text")
     total = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES + 1)
-    found = saved(
-        text.mapInArrow(_anchors(parts), "part long, anchors binary, doc_ids array<long>, counts array<int>")
-        .repartition(parts, "part").mapInArrow(_shared, "doc_id long, anchor long"), "shared-anchors")
+    found = (text.mapInArrow(_anchors(parts), "part long, anchors binary, doc_ids array<long>, counts array<int>")
+             .repartition(parts, "part").mapInArrow(_shared, "doc_id long, anchor long"))
     wanted = found.groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted"))
-    spans = (text.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    # Both joins with the texts are left joins on the same columns, so that Spark shuffles the texts once.
+    spans = (text.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted")
              .mapInArrow(_cut(parts), "part long, doc_ids array<long>, starts array<long>, windows array<int>, anchors array<long>, text binary")
              .repartition(parts, "part").mapInArrow(_match, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))

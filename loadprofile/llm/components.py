@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     executor costs one step at most.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges, before = reliable_checkpoint(edges), None
     while True:
         edges = reliable_checkpoint(_small_star(_large_star(edges)))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()

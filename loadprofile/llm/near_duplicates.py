@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is the set of its distinct five-word shingles.  128 hash minima per set give 32 band keys and, of each
-minimum, two low bits: a signature of 256 bits.  Documents that share a band key are candidates; the number of equal
-bit pairs, corrected for chance, estimates their similarity; what may reach the threshold is compared on full sets.
+minimum, four low bits: a signature of 512 bits.  Documents that share a band key are candidates; the number of equal
+minima by these bits, corrected for chance, estimates their similarity; what may reach the threshold is compared on full sets.
 
 Documents with equal sets form one class and take part through its smallest id.  Within a band bucket, everyone is first
 compared with the bucket's smallest id, which is linear in the bucket.  Only buckets whose members are still in
@@ -26,8 +26,10 @@ from loadprofile.session import reliable_checkpoint
 SHINGLE = 5
 THRESHOLD = 0.75
 MINIMA, BAND_ROWS = 128, 4  # at similarity 0.75, a pair shares no band key once in 190,000 cases
-# The estimate's standard error at the threshold is 0.046; a pair is ruled out only five of them below.
-DOUBT = 0.25
+BITS = 4
+WORDS = [f"bits{i}" for i in range(MINIMA * BITS // 64)]
+# The estimate's standard error at the threshold is 0.04; a pair is ruled out only four of them below.
+DOUBT = 0.16
 
 _random = np.random.default_rng(20240229)
 _FACTOR = (_random.integers(0, 2**31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1))
@@ -68,28 +70,32 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.repeat(np.arange(MINIMA // BAND_ROWS, dtype=np.uint64)[:, None], len(sets), 1)
         for i in range(BAND_ROWS):
             bands = mix(bands * STEP + minima[i::BAND_ROWS])
-        bits = np.zeros((4, len(sets)), np.uint64)
+        bits = np.zeros((len(WORDS), len(sets)), np.uint64)
         for k in range(MINIMA):
-            bits[k // 32] |= (minima[k] & np.uint32(3)).astype(np.uint64) << np.uint64(2 * (k % 32))
+            bits[k * BITS // 64] |= (minima[k] & np.uint32(2**BITS - 1)).astype(np.uint64) << np.uint64(k * BITS % 64)
         signed = lambda x: pa.array(np.ascontiguousarray(x).view(np.int64))
         keys = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * len(bands), signed(bands.T.ravel()))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes.astype(np.int64)), signed(prints[0]), signed(prints[1]), keys, *map(signed, bits)],
-            ["doc_id", "n_shingles", "print_a", "print_b", "bands", "bits0", "bits1", "bits2", "bits3"])
+            ["doc_id", "n_shingles", "print_a", "print_b", "bands", *WORDS])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, band keys, and the packed low bits of its minima."""
     return docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, bits0 long, bits1 long, bits2 long, bits3 long")
+        _sign, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>" + "".join(f", {w} long" for w in WORDS))
 
 
 def estimated_similarity(a: str, b: str) -> Column:
-    """Similarity from two signatures: the share of equal bit pairs, less the quarter that agrees by chance."""
-    low = F.lit(0x5555555555555555)
-    unequal = sum((F.bit_count((x := F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))).bitwiseOR(
-        F.shiftrightunsigned(x, 1)).bitwiseAND(low)) for i in range(4)), F.lit(0))
-    return ((1 - unequal / MINIMA) - 0.25) / 0.75
+    """Similarity from two signatures: the share of equal minima, less the sixteenth that agrees by chance."""
+    unequal = F.lit(0)
+    for word in WORDS:
+        x = F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        unequal = unequal + F.bit_count(x)
+    chance = 2.0**-BITS
+    return ((1 - unequal / MINIMA) - chance) / (1 - chance)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +120,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    bits = signed.select("doc_id", F.struct("bits0", "bits1", "bits2", "bits3").alias("bits"))
+    bits = signed.select("doc_id", F.struct(*WORDS).alias("bits"))
     return (pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
             .where(estimated_similarity("x", "y") >= THRESHOLD - DOUBT).select("a", "b"))
 
@@ -140,7 +146,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = keys.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("key")
-    bits = signed.select("doc_id", F.struct("bits0", "bits1", "bits2", "bits3").alias("bits"))
+    bits = signed.select("doc_id", F.struct(*WORDS).alias("bits"))
     open_ = reliable_checkpoint(placed.join(mixed, "key").join(bits, "doc_id"))
     x, y = open_.alias("x"), open_.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (F.col("x.doc_id") < F.col("y.doc_id"))
@@ -148,7 +154,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
     across = reliable_checkpoint(across)
     if not across.isEmpty():
-        found = connected_components(links.union(confirmed(across, docs)))
+        found = connected_components(links.union(reliable_checkpoint(confirmed(across, docs))))
 
     classes = classes.join(found, F.col("head") == F.col("id"), "left").select(
         *sets, F.coalesce("component", "head").alias("component_id"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadprofile.llm.common import PieceCache, documents, text_blocks
+from loadprofile.llm.common import documents, text_blocks
 from loadprofile.llm.tokens import byte_symbols
 from loadprofile.session import run_folder
 
@@ -33,15 +32,14 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PieceCache:
-    """Ids (unsigned, 32 bits) by the byte-level vocabulary in a tokenizer's JSON text, special tokens included."""
+def encoder(definition: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary in a tokenizer's JSON text, special tokens included."""
     rules = json.loads(definition)
     symbols = {chr(b): b for b in range(256)} | {symbol: b for b, symbol in byte_symbols().items()}
     ranks = {bytes(map(symbols.__getitem__, label)): i for label, i in rules["model"]["vocab"].items()}
     special = {t["content"]: t["id"] for t in rules["added_tokens"]}
     ranks = {label: i for label, i in ranks.items() if i not in special.values()}
-    encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return PieceCache(lambda pieces: [array("I", encoding.encode(p, allowed_special="all")).tobytes() for p in pieces])
+    return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -102,7 +100,7 @@ class Code:
 
 def _blocks(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, part, number = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoding, part, number = encoder(definition.value), TaskContext.get().partitionId(), 0
         names, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -111,7 +109,8 @@ def _blocks(definition, end_id: int):
 
         end = end_id.to_bytes(4, "little")
         for batch, _, _ in text_blocks(batches):
-            for name, ids in zip(batch.column(0).to_pylist(), pieces.encode_texts([t or "" for t in batch.column(1).to_pylist()])):
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
                 names.append(name)
                 texts.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -18,15 +18,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadprofile.llm.common import PieceCache, documents, text_blocks
+from loadprofile.llm.common import documents, text_blocks
 
-# Arcs in the table and encoded words that are kept before either starts afresh.
-MAX_TABLE, MAX_WORDS = 500_000, 200_000
+# Arcs in the table, and encoded words and pieces, that are kept before each starts afresh.
+MAX_TABLE, MAX_WORDS, MAX_PIECES = 500_000, 200_000, 600_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -36,7 +37,7 @@ def byte_symbols() -> dict[int, str]:
 
 
 class MergeAutomaton:
-    """Encoder and decoder compiled from the JSON text of a BPE tokenizer with a vocabulary and ranked merges."""
+    """Encoder and decoder compiled from a BPE tokenizer's JSON text, for tokenizers that drop white space."""
 
     def __init__(self, definition: str):
         rules = json.loads(definition)
@@ -57,6 +58,7 @@ class MergeAutomaton:
             self._add_gadget(rank, *(merge.split(" ") if isinstance(merge, str) else merge))
         self.longest = max(map(len, self.arcs))
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         steps = (rules["normalizer"] or {}).get("normalizers", []), (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
         lowers = [s["type"] for s in steps[0]] == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps[1]] == ["Split", "ByteLevel"]
         self.plain = regex.compile(steps[1][0]["pattern"]["Regex"]) if lowers else None
@@ -137,8 +139,27 @@ class MergeAutomaton:
             self.words[word] = ids
         return ids
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return list(map(self.encode_piece, pieces))
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as binary.  White space only separates words, so each distinct piece is encoded once."""
+        pieces = pc.split_pattern(texts.fill_null(""), " ")
+        words = pieces.flatten().dictionary_encode()
+        if len(self.pieces) + len(words.dictionary) > MAX_PIECES:
+            self.pieces.clear()
+        ids = []
+        for piece in words.dictionary.to_pylist():
+            known = self.pieces.get(piece)
+            if known is None:
+                known = self.encode_piece(piece)
+                if len(piece) <= 40:
+                    self.pieces[piece] = known
+            ids.append(known)
+        pool, sizes = np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
+        codes = words.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        every = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts) + np.arange(ends[-1])]
+        offsets = 4 * ends[np.asarray(pieces.offsets) - pieces.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(every)]).cast(pa.binary())
 
     def decode(self, ids: bytes) -> str:
         """The labels along the path: joined by the tokenizer's decoder, or by spaces if it has none."""
@@ -147,9 +168,8 @@ class MergeAutomaton:
 
 
 @lru_cache(maxsize=2)
-def _compiled(definition: str) -> tuple[MergeAutomaton, PieceCache]:
-    automaton = MergeAutomaton(definition)
-    return automaton, PieceCache(automaton.encode_pieces)
+def compiled(definition: str) -> MergeAutomaton:
+    return MergeAutomaton(definition)
 
 
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -162,11 +182,11 @@ def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, pieces = _compiled(definition.value)
+        automaton = compiled(definition.value)
         for batch, _, _ in text_blocks(batches):
-            ids = pieces.encode_texts([text or "" for text in batch.column(1).to_pylist()])
+            ids = automaton.encode_texts(batch.column(1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(automaton.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
+                [batch.column(0), ids, pa.array(map(automaton.decode, ids.to_pylist()), pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
 

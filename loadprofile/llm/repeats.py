@@ -217,25 +217,40 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held.sort()  # copies of a stretch stand together, the earliest document first
     first = 0
     while first < len(held):
-        texts, owners, places, out, size, i = [], [], [], [], 0, first
+        texts, owners, places, copies, size, i = [], [], [], [], 0, first
         while i < len(held) and (size < INDEX_BYTES or held[i][0] == held[i - 1][0]):
             anchor, text, doc, start = held[i]
             if i == first or text != held[i - 1][1] or anchor != held[i - 1][0]:
                 texts.append(text)
                 owners.append(doc)
-                places.append([])
                 size += len(text)
             if doc == owners[-1]:
-                places[-1].append(start)
+                places.append((len(texts) - 1, start))
             else:
-                out.append((doc, start, start + len(text)))
+                copies.append((doc, start, start + len(text)))
             i += 1
-        first, owners = i, np.array(owners)
-        for text, position, earliest in RunIndex(texts, owners).stream():
-            hit = earliest < owners[text]
-            out.extend((int(owners[t]), s + p, s + p + WINDOW) for t, p in zip(text[hit].tolist(), position[hit].tolist()) for s in places[t])
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["doc_id", "start", "end"])
+        first = i
+        found = _found(RunIndex(texts, np.array(owners)), np.array(owners), np.array(places))
+        for part in (found, np.array(copies, np.int64).reshape(-1, 3).T):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, part)), ["doc_id", "start", "end"])
+
+
+def _found(index: RunIndex, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Rows doc_id, start and end: the runs of bytes in each text that smaller owners have, at each of its places.
+
+    ``places`` has the text's number and where it starts in its document, in order of the former.
+    """
+    begin = np.append(0, index.ends[:-1] + 1)
+    hit = np.zeros(index.ends[-1] + 2, np.int8)
+    for text, position, earliest in index.stream():
+        hit[begin[text] + position + 1] = earliest < owners[text]
+    edges = np.flatnonzero(np.diff(hit))  # no run reaches the next text, as a text's last windows start 50 bytes before it
+    text = np.searchsorted(begin, edges[::2], "right") - 1
+    low, high = np.searchsorted(places[:, 0], text), np.searchsorted(places[:, 0], text, "right")
+    run = np.repeat(np.arange(len(text)), high - low)
+    at = places[low[run] + np.arange(len(run)) - np.repeat(np.cumsum(high - low) - (high - low), high - low), 1]
+    start = at + (edges[::2] - begin[text])[run]
+    return np.stack([owners[text][run], start, start + (edges[1::2] - edges[::2])[run] + WINDOW - 1])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

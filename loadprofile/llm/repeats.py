@@ -280,12 +280,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     total = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES + 1)
     found = (text.mapInArrow(_anchors(parts), "part long, anchors binary, doc_ids array<long>, counts array<int>")
-             .repartition(parts, "part").mapInArrow(_shared, "doc_id long, anchor long"))
+             .repartitionById(parts, F.col("part").cast("int")).mapInArrow(_shared, "doc_id long, anchor long"))
     wanted = found.groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted"))
     # Both joins with the texts are left joins on the same columns, so that Spark shuffles the texts once.
     spans = (text.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted")
              .mapInArrow(_cut(parts), "part long, doc_ids array<long>, starts array<long>, windows array<int>, anchors array<long>, text binary")
-             .repartition(parts, "part").mapInArrow(_match, "doc_id long, start long, end long")
+             .repartitionById(parts, F.col("part").cast("int")).mapInArrow(_match, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return text.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

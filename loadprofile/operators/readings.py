@@ -36,9 +36,10 @@ def daily_totals(readings: DataFrame) -> DataFrame:
 
     Equal rows count once and differing rows all count; the total is NULL
     when every slot of every row is NULL.  Keys need a non-NULL id and day.
+    Totals are exact, so days of equal energy compare as equal.
     """
     rows = with_row_energy(distinct_rows(keyed(readings)))
-    return rows.groupBy("LCLid", "day").agg(F.sum("row_kwh").alias("daily_kwh"))
+    return rows.groupBy("LCLid", "day").agg(S.total("row_kwh").alias("daily_kwh"))
 
 
 def slot_sums(readings: DataFrame, keys: list[str], prefix_sum: str = "s_", prefix_count: str = "n_") -> DataFrame:

@@ -36,8 +36,8 @@ def kmeans_load_profiles(spark: SparkSession, root: str, k: int = 8, seed: int =
     """Cluster households by the shape of their mean daily profile (k-means, k groups).
 
     Lloyd iterations run until no centre moves (tolerance 0), so each centre
-    is the mean of its members and every household is nearest its own centre.
-    With fewer households than groups, each household is its own group.
+    is the mean of its members and every household is nearest its own centre;
+    the job fails if ``max_iter`` iterations do not get there.  With fewer households than groups, each household is its own group.
     """
     shapes = normalised(mean_profiles(tables.meter_days(spark, root)))
     data = reliable_checkpoint(shapes.select("LCLid", "profile", array_to_vector("profile").alias("features")))
@@ -45,6 +45,8 @@ def kmeans_load_profiles(spark: SparkSession, root: str, k: int = 8, seed: int =
     if n == 0:
         return spark.createDataFrame([], "LCLid string, cluster int, distance double")
     model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"centres still move after {max_iter} iterations; pass a larger max_iter")
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     assigned = model.transform(data)
     return assigned.select("LCLid", F.col("prediction").cast("int").alias("cluster"),
@@ -175,7 +177,8 @@ def tariff_features(spark: SparkSession, root: str) -> DataFrame:
     return shapes.join(labels, "LCLid", "left")
 
 
-def tariff_classifier(spark: SparkSession, root: str, holdout: float = 0.2, seed: int = 11) -> DataFrame:
+def tariff_classifier(spark: SparkSession, root: str, holdout: float = 0.2, seed: int = 11,
+                      max_iter: int = 1000) -> DataFrame:
     """Score every household's probability of a time-of-use tariff from its load shape.
 
     A logistic regression is trained on the labelled households outside a
@@ -188,7 +191,9 @@ def tariff_classifier(spark: SparkSession, root: str, holdout: float = 0.2, seed
         F.when(F.col("tariff") == "ToU", 1.0).when(F.col("tariff") == "Std", 0.0).alias("label"))
     bucket = (F.pmod(F.xxhash64(F.lit(seed), F.col("LCLid")), F.lit(1000)) >= int(holdout * 1000))
     data = reliable_checkpoint(data.withColumn("in_training", F.col("label").isNotNull() & bucket))
-    model = LogisticRegression(regParam=0.001, maxIter=50).fit(data.where("in_training"))
+    model = LogisticRegression(regParam=0.001, maxIter=max_iter).fit(data.where("in_training"))
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the fit has not settled after {max_iter} iterations; pass a larger max_iter")
     scored = model.transform(data)
     p = vector_to_array("probability")[1]
     return scored.select("LCLid", "tariff", p.alias("tou_probability"),

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from loadprofile.functions import slots as S
 from loadprofile.operators.deliveries import KEY, apply_deliveries
-from loadprofile.operators.lookups import bounded_broadcast
 from loadprofile.plans.staging import read_staged, stage
 from loadprofile.schemas import READINGS, RESENT_DAYS, SLOTS
 from loadprofile.session import run_folder
 from loadprofile.sources import tables
 
+FILES_PER_DAY = 4
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,8 +53,12 @@ def _run(query_writer, checkpoint: str, once: bool):
 
 def start_stage_stream(spark: SparkSession, source: str, staged: str, checkpoint: str,
                        once: bool = True, files_per_batch: int | None = None):
-    """Append every arriving reading row to its day's folder of the staged table (exactly once)."""
+    """Append every arriving reading row to its day's folder of the staged table (exactly once).
+
+    Each batch adds at most ``FILES_PER_DAY`` files to a day, however many files it read.
+    """
     rows = read_stream(spark, source, READINGS, files_per_batch)
+    rows = rows.repartition("day", F.pmod(F.xxhash64("LCLid", *SLOTS), F.lit(FILES_PER_DAY)))
     writer = rows.writeStream.format("parquet").partitionBy("day").option("path", staged).outputMode("append")
     return _run(writer, checkpoint, once)
 
@@ -122,33 +126,46 @@ def stream_network_load(spark: SparkSession, root: str) -> DataFrame:
 
 # --- late deliveries ------------------------------------------------------------
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing ``path``; it leaves a marker file then."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _merge_into(staged: str, work: str):
     """foreachBatch sink: rewrite the touched day partitions with each key's latest delivery.
 
     The batch holds, per delivered key, the latest delivery seen so far (from
     the streaming state), so an older delivery arriving late never wins.  The
-    merged partitions are written to a batch folder first, then replace the
-    staged partitions; a replayed batch repeats both steps with the same result.
+    merged days are written to a folder of the batch first, then replace the
+    staged days.  A stop between the two can leave a staged day missing, so a
+    replayed batch whose merged days are complete only stages them again.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = bounded_broadcast(batch.select("day").distinct())
-        current = read_staged(spark, staged).join(days, "day", "left_semi")
-        merged = apply_deliveries(current, batch)
-        tmp = f"{work}/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(tmp)
-        stage(spark.read.schema(READINGS).parquet(tmp), staged)
+        sent, merged = f"{work}/sent/batch_id={batch_id}", f"{work}/merged/batch_id={batch_id}"
+        if not _committed(spark, merged):
+            batch.write.mode("overwrite").parquet(sent)
+            latest = spark.read.schema(batch.schema).parquet(sent)
+            # At most one value per calendar day; as literals they prune the staged folders.
+            days = [r.day for r in latest.select("day").distinct().collect()]
+            touched = F.col("day").isin([d for d in days if d is not None])
+            if None in days:
+                touched |= F.col("day").isNull()
+            current = read_staged(spark, staged).where(touched)
+            apply_deliveries(current, latest).write.mode("overwrite").parquet(merged)
+        stage(spark.read.schema(READINGS).parquet(merged), staged, replace="partitions")
     return merge
 
 
-def start_upsert_stream(spark: SparkSession, source: str, staged: str, work: str, checkpoint: str,
+def start_upsert_stream(spark: SparkSession, source: str, staged: str, checkpoint: str,
                         once: bool = True, files_per_batch: int | None = None):
     """Upsert arriving late deliveries into the staged readings by (household, day); latest ``sent_at`` wins."""
     use_rocksdb(spark)
     resent = read_stream(spark, source, RESENT_DAYS, files_per_batch)
     best = F.max(F.struct("sent_at", *SLOTS)).alias("b")
     latest = resent.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"b.{c}").alias(c) for c in SLOTS + ["sent_at"]])
-    writer = latest.writeStream.outputMode("update").foreachBatch(_merge_into(staged, work))
+    writer = latest.writeStream.outputMode("update").foreachBatch(_merge_into(staged, f"{checkpoint}/batches"))
     return _run(writer, checkpoint, once)
 
 
@@ -156,8 +173,7 @@ def stream_late_readings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stage the readings, then upsert the late-delivery stream into them; returns the staged readings."""
     base = run_folder(spark, "stream-upsert")
     stage(tables.meter_days(spark, root), f"{base}/staged")
-    start_upsert_stream(spark, tables.stream_path(root, "resent_days"), f"{base}/staged", f"{base}/merge",
-                        f"{base}/checkpoint")
+    start_upsert_stream(spark, tables.stream_path(root, "resent_days"), f"{base}/staged", f"{base}/checkpoint")
     return read_staged(spark, f"{base}/staged")
 
 

@@ -78,3 +78,8 @@ def test_kmeans_with_fewer_households_than_groups(spark, data_dir):
     assert len(out) == n
     if n < 8:
         assert out["cluster"].nunique() == n and (out["distance"] < 1e-9).all()
+
+
+def test_kmeans_fails_when_it_has_not_settled(spark, sf001):
+    with pytest.raises(RuntimeError, match="still move"):
+        learning.kmeans_load_profiles(spark, sf001, max_iter=1)

@@ -7,6 +7,7 @@ import math
 import duckdb
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from loadprofile.functions import slots as S
 from loadprofile.plans import energy, quality, segments
@@ -121,3 +122,13 @@ def test_fill_missing_slots_equals_brute_force(spark, data_dir):
     for g, e in zip(got, expected):
         assert all((a is None and b is None) or (a is not None and b is not None and
                    (a == b if not isinstance(a, float) else abs(a - b) < 1e-9)) for a, b in zip(g, e)), (g, e)
+
+
+def test_days_of_equal_energy_have_equal_totals(spark):
+    from loadprofile.operators.readings import daily_totals
+    first, *others = SLOTS
+    # Made-up readings: 0.3 kWh in one version, and 0.1 and 0.2 kWh in two.
+    rows = [("M1", 1, 0.3), ("M1", 2, 0.1), ("M1", 2, 0.2)]
+    days = spark.createDataFrame(rows, f"LCLid string, d int, {first} double").select(
+        "LCLid", F.make_date(F.lit(2024), F.lit(1), "d").alias("day"), first, *[F.lit(None).cast("double").alias(s) for s in others])
+    assert {r.daily_kwh for r in daily_totals(days).collect()} == {0.3}

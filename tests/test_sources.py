@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def test_validation_splits_input_exactly(spark, odd, scratch):
 def test_failed_publish_leaves_previous_table(spark):
     from loadprofile.plans.enrich import private_database
     from loadprofile.sources import jdbc
-    url, props = private_database("atomic")
+    url, props = private_database(spark)
     good = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
     jdbc.publish(spark, good, url, "t", props)
     # A made-up frame whose extra column the table lacks: the insert fails inside the transaction.
@@ -85,3 +86,36 @@ def test_stage_raw_csv_blocks(spark, odd, scratch):
     raw.repartition(3).write.options(**files.CSV_TEXT_AS_IS).csv(f"{scratch}/blocks")
     stage_raw_files(spark, f"{scratch}/blocks", f"{scratch}/staged")
     assert_same_rows(read_staged(spark, f"{scratch}/staged"), odd, ORDERED)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_staging_again_drops_days_that_left_the_input(spark, odd, scratch, fmt):
+    raw = spark.read.parquet(f"{odd}/meter_days.parquet")
+    stage(raw, f"{scratch}/staged", fmt=fmt)
+    rest = raw.where(F.col("day") > raw.agg(F.min("day")).first()[0])
+    stage(rest, f"{scratch}/staged", fmt=fmt)
+    assert read_staged(spark, f"{scratch}/staged", fmt=fmt).exceptAll(rest.select(*READINGS.fieldNames())).count() == 0
+    assert read_staged(spark, f"{scratch}/staged", fmt=fmt).count() == rest.count() < raw.count()
+
+
+def test_validating_corrected_readings_clears_the_quarantine(spark, scratch):
+    from loadprofile.plans.staging import QUARANTINE, validate
+    # Made-up readings; the first delivery has a bad id and a negative value.
+    given = lambda *rows: spark.createDataFrame([(i, D(2024, 1, d), *[v] * 48) for i, d, v in rows], READINGS)
+    validate(given(("MAC1", 1, 0.5), ("MAC000000002", 2, -1.0), ("MAC000000003", 3, 0.5)), f"{scratch}/staged", f"{scratch}/quarantine")
+    assert files.read_partitioned(spark, f"{scratch}/quarantine", QUARANTINE).count() == 2
+    validate(given(("MAC000000001", 1, 0.5), ("MAC000000002", 2, 1.0)), f"{scratch}/staged", f"{scratch}/quarantine")
+    assert files.read_partitioned(spark, f"{scratch}/quarantine", QUARANTINE).count() == 0
+    assert read_staged(spark, f"{scratch}/staged").count() == 2
+
+
+def test_published_table_is_found_by_exact_name_and_read_by_value(spark):
+    from loadprofile.plans.enrich import private_database
+    from loadprofile.sources import jdbc
+    url, props = private_database(spark)
+    rows = spark.createDataFrame([("x'y", 1), ("b", 2), (None, 3)], "k string, v int")
+    jdbc.publish(spark, rows, url, "dayXload", props)
+    jdbc.publish(spark, rows, url, "day_load", props)
+    jdbc.publish(spark, rows, url, "APP.day_load", props)
+    back = jdbc.read_table(spark, url, "APP.day_load", props, by="k")
+    assert back.rdd.getNumPartitions() == 3 and sorted(r.v for r in back.collect()) == [1, 2, 3]

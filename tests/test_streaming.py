@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from loadprofile.operators.deliveries import latest_deliveries
 from loadprofile.schemas import READINGS, RESENT_DAYS, SLOTS
 from loadprofile.streaming import readings as R
 from tests.compare import assert_same_rows
@@ -98,7 +99,20 @@ def test_upsert_ignores_arrival_order(spark, data_dir, scratch):
     resent.where(F.col("sent_at") >= cut).coalesce(1).write.parquet(f"{scratch}/newer")
     resent.where(F.col("sent_at") < cut).coalesce(1).write.parquet(f"{scratch}/older")
     _copy_into(spark, f"{scratch}/newer", RESENT_DAYS, inbox, "newer")
-    R.start_upsert_stream(spark, inbox, staged, f"{scratch}/merge", f"{scratch}/ck")
+    R.start_upsert_stream(spark, inbox, staged, f"{scratch}/ck")
     _copy_into(spark, f"{scratch}/older", RESENT_DAYS, inbox, "older")
-    R.start_upsert_stream(spark, inbox, staged, f"{scratch}/merge", f"{scratch}/ck")
+    R.start_upsert_stream(spark, inbox, staged, f"{scratch}/ck")
+    assert_same_rows(R.read_staged(spark, staged), root, R.STREAM_LATE_READINGS_UPSERT_SQL)
+
+
+def test_upsert_replayed_after_a_stop_restores_lost_days(spark, data_dir, scratch):
+    root, staged = f"{data_dir}/odd", f"{scratch}/staged"
+    R.stage(spark.read.schema(READINGS).parquet(f"{root}/meter_days.parquet"), staged)
+    latest = latest_deliveries(spark.read.schema(RESENT_DAYS).parquet(f"{root}/resent_days.parquet"))
+    merge = R._merge_into(staged, f"{scratch}/work")
+    merge(latest, 0)
+    day = latest.where("day is not null").agg(F.min("day")).first()[0]
+    # As if the job had stopped while Spark was replacing this day.
+    os.rename(f"{staged}/day={day}", f"{scratch}/lost")
+    merge(latest, 0)
     assert_same_rows(R.read_staged(spark, staged), root, R.STREAM_LATE_READINGS_UPSERT_SQL)

@@ -113,7 +113,7 @@ def test_published_table_is_found_by_exact_name_and_read_by_value(spark):
     from loadprofile.plans.enrich import private_database
     from loadprofile.sources import jdbc
     url, props = private_database(spark)
-    rows = spark.createDataFrame([("x'y", 1), ("b", 2), (None, 3)], "k string, v int")
+    rows = spark.createDataFrame([(D(2024, 1, 1), 1), (D(2024, 1, 2), 2), (None, 3)], "k date, v int")
     jdbc.publish(spark, rows, url, "dayXload", props)
     jdbc.publish(spark, rows, url, "day_load", props)
     jdbc.publish(spark, rows, url, "APP.day_load", props)

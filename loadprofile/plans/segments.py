@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadprofile.functions import calendar as C
 from loadprofile.functions import slots as S
 from loadprofile.operators.lookups import bounded_broadcast, household_attributes, line_counts, with_holiday_flag
-from loadprofile.operators.readings import daily_totals, distinct_rows, profile_means, slot_sums, with_row_energy
+from loadprofile.operators.readings import daily_totals, distinct_rows, keyed, profile_means, slot_sums, with_row_energy
 from loadprofile.operators.weather import daily_summary
 from loadprofile.plans import sqltext as Q
 from loadprofile.plans.enrich import DEFAULT_DATE, processing_date
@@ -320,3 +320,48 @@ def sample_households_by_acorn(spark: SparkSession, root: str, fraction: float =
     edge = (j.where(F.col("bucket") == F.col("cut_bucket")).select("LCLid", "acorn_group", "need", rank.alias("r"))
             .where(F.col("r") <= F.col("need")))
     return below.unionByName(edge.select("LCLid", "acorn_group"))
+
+
+def peak_coincidence_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and demographic group, the group's peak load against the sum of its households' own peaks."""
+    readings = distinct_rows(keyed(tables.meter_days(spark, root)))
+    # Versions of one household day are averaged; loads stay 48 columns wide until the groups are summed.
+    loads = readings.groupBy("LCLid", "day").agg(*[S.mean(s).alias(s) for s in SLOTS])
+    loads = loads.withColumn("month", F.trunc("day", "month")).where(~S.all_null())
+    members = household_attributes(tables.households(spark, root)).select("LCLid", "acorn_group").distinct()
+    loads = loads.join(members, "LCLid", "left")
+    group = ["month", "acorn_group"]
+
+    own = loads.groupBy(*group, "LCLid").agg(F.max(S.slot_max()).alias("own_peak"))
+    own = own.groupBy(*group).agg(F.count("*").alias("households"), S.total("own_peak").alias("sum_of_peaks_kwh"))
+    days = loads.groupBy(*group, "day").agg(*[S.total(s).alias(s) for s in SLOTS])
+    peak = F.max(F.struct(S.slot_max().alias("kwh"), (-F.unix_date("day")).alias("earliest"), S.peak_slot().alias("slot")))
+    peaks = days.groupBy(*group).agg(peak.alias("peak"))
+    start = (F.date_from_unix_date(-F.col("peak.earliest")).cast("timestamp_ntz")
+             + F.make_dt_interval(mins=F.col("peak.slot") * 30))
+    same = (own["month"] == peaks["month"]) & own["acorn_group"].eqNullSafe(peaks["acorn_group"])
+    return own.join(peaks, same).select(
+        own["month"], own["acorn_group"], "households", F.col("peak.kwh").alias("group_peak_kwh"), start.alias("peak_time"),
+        "sum_of_peaks_kwh", F.when(F.col("sum_of_peaks_kwh") > 0, F.col("peak.kwh") / F.col("sum_of_peaks_kwh")).alias("coincidence"))
+
+
+PEAK_COINCIDENCE_BY_GROUP_SQL = f"""
+WITH loads AS (
+  SELECT LCLid, day, i, avg(v) AS kwh FROM (
+    SELECT LCLid, day, unnest({Q.slot_array()}) AS v, unnest(range(48)) AS i FROM {_DISTINCT_KEYED})
+  WHERE v IS NOT NULL GROUP BY 1, 2, 3),
+grouped AS (
+  SELECT CAST(date_trunc('month', l.day) AS DATE) AS month, h.Acorn AS acorn_group, l.*
+  FROM loads l LEFT JOIN (SELECT DISTINCT LCLid, Acorn FROM households) h ON h.LCLid = l.LCLid),
+own AS (
+  SELECT month, acorn_group, count(*) AS households, sum(peak) AS sum_of_peaks_kwh
+  FROM (SELECT month, acorn_group, LCLid, max(kwh) AS peak FROM grouped GROUP BY 1, 2, 3) GROUP BY 1, 2),
+slots AS (
+  SELECT month, acorn_group, day + to_minutes(CAST(30 * i AS BIGINT)) AS peak_time, round(sum(kwh), 6) AS group_peak_kwh
+  FROM grouped GROUP BY month, acorn_group, day, i),
+peaks AS (
+  SELECT * FROM slots QUALIFY row_number() OVER (PARTITION BY month, acorn_group ORDER BY group_peak_kwh DESC, peak_time) = 1)
+SELECT o.month, o.acorn_group, o.households, p.group_peak_kwh, p.peak_time, o.sum_of_peaks_kwh,
+       CASE WHEN o.sum_of_peaks_kwh > 0 THEN p.group_peak_kwh / o.sum_of_peaks_kwh END AS coincidence
+FROM own o JOIN peaks p ON o.month = p.month AND o.acorn_group IS NOT DISTINCT FROM p.acorn_group
+"""

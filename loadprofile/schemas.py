@@ -48,6 +48,12 @@ WEATHER_HOURLY = T.StructType([
 RESENT_DAYS = T.StructType(
     READINGS.fields + [T.StructField("sent_at", T.TimestampNTZType())]
 )
+# Archived CSV files as text: one row per line below the header.
+RAW_LINES = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("header", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
 
 TABLE_SCHEMAS = {
     "meter_days": READINGS,
@@ -55,6 +61,7 @@ TABLE_SCHEMAS = {
     "bank_holidays": BANK_HOLIDAYS,
     "weather_hourly": WEATHER_HOURLY,
     "resent_days": RESENT_DAYS,
+    "raw_lines": RAW_LINES,
 }
 
 # Identity and calendar columns of the enriched table, in output order.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadprofile.plans import deliveries, energy, enrich, network, quality, segments, staging
+from loadprofile.plans import deliveries, energy, enrich, network, quality, register, segments, staging
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -53,6 +53,9 @@ CASES += [
     (segments.temperature_correlation, segments.TEMPERATURE_CORRELATION_SQL),
     (segments.heating_sensitivity, segments.HEATING_SENSITIVITY_SQL),
     (segments.tariff_monthly_comparison, segments.TARIFF_MONTHLY_COMPARISON_SQL),
+    (segments.peak_coincidence_by_group, segments.PEAK_COINCIDENCE_BY_GROUP_SQL),
+    (register.household_register, register.HOUSEHOLD_REGISTER_SQL),
+    (register.refresh_audit, register.REFRESH_AUDIT_SQL),
 ]
 
 CASES += [

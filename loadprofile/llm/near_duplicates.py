@@ -30,6 +30,8 @@ BITS = 4
 WORDS = [f"bits{i}" for i in range(MINIMA * BITS // 64)]
 # The estimate's standard error at the threshold is 0.04; a pair is ruled out only four of them below.
 DOUBT = 0.16
+BLOCK = 128  # documents that are compared with another block's at a time
+MAX_BROADCAST_PAIRS = 100_000  # at most two rows of 16 bytes each
 
 _random = np.random.default_rng(20240229)
 _FACTOR = (_random.integers(0, 2**31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1))
@@ -100,23 +102,41 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 64):
-            part = batch.slice(start, 64)
-            sides = [[s for _, data, offsets in text_blocks(iter([pa.RecordBatch.from_arrays([part.column(i)], ["text"])]))
-                      for s in shingle_sets(data, offsets)] for i in (2, 3)]
-            keep = []
-            for x, y in zip(*sides):
-                both = np.sort(np.concatenate([x, y]))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(common > 0 and common >= THRESHOLD * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pairs, texts = batch.columns
+        row = np.repeat(np.arange(len(texts)), np.diff(np.asarray(texts.offsets))).tolist()
+        ids, text = texts.flatten().flatten()
+        sets = dict(zip(zip(row, ids.to_pylist()), (
+            s for _, data, offsets in text_blocks(iter([pa.RecordBatch.from_arrays([text], ["text"])])) for s in shingle_sets(data, offsets))))
+        row = np.repeat(np.arange(len(pairs)), np.diff(np.asarray(pairs.offsets))).tolist()
+        first, second = pairs.flatten().flatten()
+        keep = [_similar(sets[i, a], sets[i, b]) for i, a, b in zip(row, first.to_pylist(), second.to_pylist())]
+        yield pa.RecordBatch.from_arrays([first, second], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    if min(len(x), len(y)) < THRESHOLD * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return common > 0 and common >= THRESHOLD * (len(both) - common)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets reach the threshold."""
-    text = docs.select("doc_id", "text")
-    return (pairs.join(text.toDF("b", "text_b"), "b").join(text.toDF("a", "text_a"), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long"))
+    """Those of the pairs (a, b) whose full shingle sets reach the threshold.
+
+    Documents are dealt into blocks, and the pairs between two blocks are compared together.  So a document with many
+    partners travels once per block it has partners in, not once per pair.
+    """
+    size = pairs.agg(F.count("*").alias("pairs"), F.approx_count_distinct("b").alias("b")).first()
+    blocks = size["b"] // BLOCK + 1
+    block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
+    pairs = pairs.select("a", "b", (block("a") * blocks + block("b")).alias("meet"))
+    wanted = pairs.select("meet", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = F.broadcast(wanted) if size["pairs"] <= MAX_BROADCAST_PAIRS else wanted  # else the texts are shuffled once
+    texts = (docs.select("doc_id", "text").join(wanted, "doc_id")
+             .groupBy("meet").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts")))
+    return (pairs.groupBy("meet").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).join(texts, "meet")
+            .select("pairs", "texts").mapInArrow(_compare, "a long, b long"))
 
 
 def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -137,21 +157,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
     keys = saved(heads.select("doc_id", F.explode("bands").alias("key")), "band-keys")
     centres = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").drop("z")
-    star = reliable_checkpoint(_likely(
-        keys.join(centres, "key").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct(), signed))
+    # Most band keys belong to one document only.  From here on, just the others are read.
+    keys = saved(keys.join(centres, "key"), "shared-keys")
+    star = reliable_checkpoint(_likely(keys.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct(), signed))
     links = reliable_checkpoint(confirmed(star, docs))
     found = connected_components(links)
 
-    # What the stars left apart: buckets that still hold several components.
-    placed = keys.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    # What the stars left apart: buckets that still hold several components.  Everyone outside a bucket's largest component
+    # meets the members of the others, so a large component never meets itself.
+    placed = keys.drop("a").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("key")
+    mixed = (placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
     bits = signed.select("doc_id", F.struct(*WORDS).alias("bits"))
     open_ = reliable_checkpoint(placed.join(mixed, "key").join(bits, "doc_id"))
-    x, y = open_.alias("x"), open_.alias("y")
-    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+    x, y = open_.where("part <> main").alias("x"), open_.alias("y")
+    once = (F.col("y.part") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & once
                      & (estimated_similarity("x.bits", "y.bits") >= THRESHOLD - DOUBT))
-              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
+              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+              .distinct().join(star, ["a", "b"], "left_anti"))
     across = reliable_checkpoint(across)
     if not across.isEmpty():
         found = connected_components(links.union(reliable_checkpoint(confirmed(across, docs))))

@@ -6,6 +6,8 @@ hashed key for itself and for each of its variants with one word left out, and e
 the earliest wherever its keys meet others.  That needs a minimum per key only, never pairs, so a line with millions of
 variants costs no more than its keys.
 
+Lines of few words (headings, names, notices) are compared whole only.
+
 Most lines have no such neighbour.  Two lines within one edit agree in their first or last half; only lines that share a
 half with another line emit their variants.
 """
@@ -23,7 +25,7 @@ from loadprofile.llm.common import documents, saved, spare_name, text_blocks
 from loadprofile.llm.hashing import STEP, UNSTEP, mix, powers, running_sums, word_hashes
 from loadprofile.session import reliable_checkpoint
 
-# Shorter lines (headings, names, list items, blank lines) are left alone: one word makes too much of them.
+# Shorter lines go only if an earlier one has all the same words: one word makes too much of them.
 MIN_WORDS = 8
 
 
@@ -79,11 +81,12 @@ def _signed(x: np.ndarray) -> pa.Array:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in text_blocks(batches):
         lines = _Lines(data, offsets)
-        lines.keep(lines.hi - lines.lo >= MIN_WORDS)
-        n = len(lines.at)
+        lines.keep(lines.hi > lines.lo)
+        long = lines.hi - lines.lo >= MIN_WORDS
+        ends = np.append(0, np.cumsum(4 * long)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(lines.doc)), pa.array(lines.at), _signed(lines.whole()),
-             pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * 4, _signed(lines.halves()))], ["doc_id", "at", "line", "halves"])
+             pa.ListArray.from_arrays(ends, _signed(lines.halves()[long]))], ["doc_id", "at", "line", "halves"])
 
 
 def _vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +103,11 @@ def _vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, at): the lines of at least ``MIN_WORDS`` words that stay, by document and line number from 0.
+    """(doc_id, at): the lines with a word that stay, by document and line number from 0.
 
     ``docs`` has ``doc_id`` (unique, not NULL) and ``text``.  Earlier means in a document of smaller id, or further up
-    in the same one.  A line goes if any earlier line is within one edit of it, whether or not that line stays.
+    in the same one.  A line goes if an earlier line has the same words, or if both have at least ``MIN_WORDS`` words and are
+    within one edit, whether or not the earlier line stays.
     """
     text = docs.select("doc_id", "text")
     lines = text.mapInArrow(_read, "doc_id long, at long, line long, halves array<long>")
@@ -136,14 +140,14 @@ def _rebuild(column: int, stay: int):
             for text, kept in zip(batch.column(column).to_pylist(), batch.column(stay).to_pylist()):
                 kept = set(kept or ())
                 texts.append(text and "\n".join(
-                    [x for i, x in enumerate(text.split("\n")) if i in kept or _word_count(x) < MIN_WORDS]))
+                    [x for i, x in enumerate(text.split("\n")) if i in kept or _blank(x)]))
             arrays = [pa.array(texts, pa.string()) if i == column else c for i, c in enumerate(batch.columns) if i != stay]
             yield pa.RecordBatch.from_arrays(arrays, [n for i, n in enumerate(batch.schema.names) if i != stay])
     return run
 
 
-def _word_count(line: str) -> int:
-    return len(line.encode().split())  # of bytes, split() knows just the six ASCII blanks
+def _blank(line: str) -> bool:
+    return not line.encode().strip()  # of bytes, strip() knows just the six ASCII blanks
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -163,10 +167,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: how many lines are long enough to be compared, and how many of them repeat an earlier one."""
+    """Per document: how many lines have a word, and how many of them repeat an earlier one."""
     docs = documents(spark, root).select("doc_id", "text")
-    long_lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"^[\x09-\x0D\x20]*(?:[^\x09-\x0D\x20]+[\x09-\x0D\x20]+){7}[^\x09-\x0D\x20]"))
-    counts = docs.select("doc_id", F.coalesce(F.when(F.col("text").isNotNull(), F.size(long_lines)), F.lit(0)).cast("long").alias("n_lines"))
+    filled = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x09-\x0D\x20]"))
+    counts = docs.select("doc_id", F.coalesce(F.when(F.col("text").isNotNull(), F.size(filled)), F.lit(0)).cast("long").alias("n_lines"))
     kept = kept_lines(docs).groupBy("doc_id").agg(F.count("*").alias("n_kept"))
     return counts.join(kept, "doc_id", "left").select(
         "doc_id", "n_lines", (F.col("n_lines") - F.coalesce("n_kept", F.lit(0))).alias("n_removed"))

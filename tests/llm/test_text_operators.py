@@ -126,10 +126,12 @@ def test_lines_within_one_word(docs, texts):
     for i, text in texts.items():
         for at, line in enumerate((text or "").split("\n")):
             words = tuple(split(low(line)))
-            if len(words) >= lines.MIN_WORDS:
+            if words:
                 first.setdefault(words, (i, at))
 
     def near(a, b):
+        if min(len(a), len(b)) < lines.MIN_WORDS:
+            return False
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
         short, long_ = sorted((a, b), key=len)
@@ -140,6 +142,16 @@ def test_lines_within_one_word(docs, texts):
     assert lines.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_short_lines_go_when_repeated_exactly(spark, scratch):
+    long = "one two three four five six seven eight"
+    rows = [(1, f"All rights reserved.\n\n{long}"), (2, "News\nall  rights reserved.\n \nNo rights reserved."), (3, f"{long} nine\nNews\nmore"), (4, "News"), (5, " ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(table).collect()} == {
+        1: rows[0][1], 2: "News\n \nNo rights reserved.", 3: "more", 5: " "}
+    table.write.parquet(f"{scratch}/documents.parquet")
+    assert {tuple(r) for r in lines.line_report(spark, scratch).collect()} == {(1, 2, 0), (2, 3, 1), (3, 3, 2), (4, 1, 1), (5, 0, 0)}
+
+
 def test_repeats(docs, texts):
     seen = {}
     for row in sorted(repeats.without_repeats(docs).collect()):

@@ -9,37 +9,30 @@ indexed by the next bits gives each token at once.  The offsets let all stretche
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loadprofile.llm.common import documents, text_blocks
-from loadprofile.llm.tokens import byte_symbols
 from loadprofile.session import run_folder
 
 LONGEST_CODE = 20
 STRETCH = 256  # tokens between two stored bit offsets
 BLOCK_TOKENS = 400_000
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in a tokenizer's JSON text, special tokens included."""
-    rules = json.loads(definition)
-    symbols = {chr(b): b for b in range(256)} | {symbol: b for b, symbol in byte_symbols().items()}
-    ranks = {bytes(map(symbols.__getitem__, label)): i for label, i in rules["model"]["vocab"].items()}
-    special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-    ranks = {label: i for label, i in ranks.items() if i not in special.values()}
-    return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+def encoder(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON text, kept for the next task of the same worker; it runs in the task's own thread."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -100,7 +93,7 @@ class Code:
 
 def _blocks(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, number = encoder(definition.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, number = encoder(definition.value), TaskContext.get().partitionId(), 0
         names, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -109,8 +102,9 @@ def _blocks(definition, end_id: int):
 
         end = end_id.to_bytes(4, "little")
         for batch, _, _ in text_blocks(batches):
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+            encoded = tokenizer.encode_batch_fast([text or "" for text in batch.column(1).to_pylist()], add_special_tokens=False)
+            for name, encoding in zip(batch.column(0).to_pylist(), encoded):
+                ids = np.array(encoding.ids, "<u4").tobytes()
                 names.append(name)
                 texts.append(ids + end)
                 size += len(ids) // 4 + 1

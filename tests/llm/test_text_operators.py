@@ -182,6 +182,14 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
         at += len(ids)
 
 
+def test_token_files_hold_long_runs_of_blanks(spark, scratch):
+    long = {1: "a" + " " * 2_000_000 + "b", 2: "a" + "\n" * 2_000_000 + "b"}
+    token_files.write_token_files(spark.createDataFrame(list(long.items()), "doc_id long, text string"), f"{scratch}/t", token_files.byte_tokenizer(), end_id=2)
+    tokenizer = Tokenizer.from_file(token_files.byte_tokenizer())
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4")[:-1].tolist() for r in token_files.read_token_files(spark, f"{scratch}/t").collect()}
+    assert {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in got.items()} == long
+
+
 @pytest.mark.parametrize("counts", [[5], [0, 3, 0, 9], [1] * 33, [2**i for i in range(40)]])
 def test_code_lengths_are_limited_and_complete(counts):
     lengths = token_files.code_lengths(np.array(counts))

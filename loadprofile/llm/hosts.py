@@ -5,6 +5,9 @@ covers follow their host's standing in the link graph.  Trust starts at the host
 along links (personalised PageRank); distrust starts where the rules block and flows against them, to those who link
 there.  Both are measured per page, so large and small hosts compare, and a host is blocked when its distrust is high
 and clearly exceeds its trust.
+
+Blocked hosts often have no pages in the collection, only links to them.  They are hosts of the graph as well, and start
+with the verdict of the rule that covers them as a whole.
 """
 
 from __future__ import annotations
@@ -38,18 +41,27 @@ def _deciding(host: Column, path: Column, rules, of) -> Column:
     return reduce(lambda rest, r: F.when(fits(r), F.lit(of(r))).otherwise(rest), reversed(by_length), F.lit(None).cast("string"))
 
 
-def host_standing(pages: DataFrame) -> DataFrame:
+def host_standing(pages: DataFrame, rules=RULES) -> DataFrame:
     """(host, allow, block): trust and distrust per page of every host, 1 being the mean of a fully seeded graph.
 
     ``pages`` has ``host``, ``ruled`` (the rules' verdict or NULL) and ``targets`` (hosts that the page links to).  A host
     that links nowhere, or that nobody links to, keeps what it would have passed on.
+
+    Of a host without pages only the links to it are known.  Each page that links to such hosts counts there with the
+    share of its links, and gets distrust back by that share, however many others link there.
     """
-    counts = reliable_checkpoint(pages.groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("ruled") == "allow").alias("allow"), F.count_if(F.col("ruled") == "block").alias("block")))
-    links = pages.select("host", F.explode("targets").alias("to")).groupBy("host", "to").agg(F.count("*").alias("n"))
-    known = counts.select(F.col("host").alias("to"))
-    links = reliable_checkpoint(links.join(known, "to").select("host", "to", "n"))
-    flows = links.select(F.lit("allow").alias("kind"), "host", "to", "n").union(links.select(F.lit("block"), "to", "host", "n"))
+    found = reliable_checkpoint(pages.groupBy("host").agg(
+        F.count("*").cast("double").alias("pages"), *[F.count_if(F.col("ruled") == k).cast("double").alias(k) for k in ("allow", "block")]))
+    links = pages.select("host", F.explode("targets").alias("to"), F.try_divide(F.lit(1.0), F.size("targets")).alias("part"))
+    links = links.groupBy("host", "to").agg(F.count("*").cast("double").alias("n"), F.sum("part").alias("part"))
+    links = reliable_checkpoint(links.join(found.select(F.col("host").alias("to"), F.lit(True).alias("has_pages")), "to", "left"))
+    whole = _deciding(F.col("host"), F.lit("/"), rules, lambda r: r[0])
+    # Where these hosts link is unknown, so nothing comes back to them: their seed alone makes up their score.
+    seed = lambda k: F.when(whole == k, F.col("pages") / (1 - DAMPING)).otherwise(0.0).alias(k)
+    others = links.where("has_pages is null").groupBy(F.col("to").alias("host")).agg(F.sum("part").alias("pages"))
+    counts = reliable_checkpoint(found.union(others.select("host", "pages", seed("allow"), seed("block"))))
+    flows = links.select(F.lit("allow").alias("kind"), "host", "to", "n").union(
+        links.select(F.lit("block"), "to", "host", F.when(F.col("has_pages"), F.col("n")).otherwise(F.col("part"))))
     out = flows.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     seeds = reliable_checkpoint(counts.select("host", F.explode(F.create_map(F.lit("allow"), "allow", F.lit("block"), "block")).alias("kind", "seed")))
     stuck = seeds.join(out, ["kind", "host"], "left_anti").select("kind", "host", F.col("host").alias("to"), F.lit(1.0).alias("share"))
@@ -74,7 +86,7 @@ def judged(pages: DataFrame, rules=RULES) -> DataFrame:
     placed = pages.select("page_id", host.alias("host"), path.alias("path"), F.transform(
         F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), 1), ascii_lower).alias("targets"))
     ruled = placed.withColumn("ruled", _deciding(F.col("host"), F.col("path"), rules, lambda r: r[0]))
-    standing = host_standing(ruled.select("host", "ruled", "targets"))
+    standing = host_standing(ruled.select("host", "ruled", "targets"), rules)
     bad = standing.where((F.col("block") >= MIN_DISTRUST) & (F.col("block") > MIN_RATIO * F.col("allow"))).select("host", F.lit("block").alias("by_links"))
     return ruled.drop("targets").join(bad, "host", "left").select(
         "page_id", "host", "path", _deciding(F.col("host"), F.col("path"), rules, lambda r: r[1] + r[2]).alias("rule"),

@@ -222,6 +222,14 @@ def test_hosts(spark):
                    6: ("spam.io", "/", None, "block"), 7: ("fine.io", "/", None, "allow"), 8: ("x.org", "/fr/", "org/fr/", "allow")}
 
 
+def test_links_to_hosts_without_pages(spark):
+    # Made-up pages; gone.net, lost.gone.net and the fine hosts have none.
+    link = '<a href="http://{}/">'.format
+    html = {1: link("gone.net"), 2: link("lost.gone.net") + link("gone.net"), 3: link("gone.net") + "".join(link(f"fine{i}.io") for i in range(9)), 4: link("h5.io"), 5: ""}
+    pages = spark.createDataFrame([(i, f"http://h{i}.io/", text) for i, text in html.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in hosts.judged(pages).collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
 def test_transcripts(spark):
     # Made-up chats; every second one is held out.
     talk = lambda i: [("user", True, f"User: what about {i}?"), ("assistant", True, "Bot: well."), ("assistant", False, "It depends on many things."), ("user", True, "User: thanks")]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 MARKER = re.compile(r"\s*[#*>\[]*\s*([^\W\d_][\w ]{0,18}?)\s*[\])*]*:\**\s*")
-MAX_MARKERS = 1000  # the most frequent markers have counts of their own, all others share one
+MAX_MARKERS = 1000  # the most frequent markers have counts of their own, all others share theirs
+OTHER = "other marker"
 TURN = "<|{role}|>\n{text}\n<|end|>\n"
 
 
@@ -66,6 +67,7 @@ class RoleModel:
         totals = self.step.sum(0) + self.first
         self.seen = {k: np.log(v / totals) for k, v in self.seen.items()}
         self.new = np.log(0.1 / totals)
+        self.other = self.seen.get(OTHER, self.new)
         # A further line belongs to the role that spoke before, and no transcript starts with one.
         role = np.arange(size) // 2
         possible = (np.arange(size) % 2 == 0) | (role[:, None] == role)
@@ -76,7 +78,7 @@ class RoleModel:
         """(role, first line of a turn) of each line, by Viterbi's algorithm."""
         score, back = None, []
         for seen in features(lines):
-            emit = sum(self.seen.get(x, self.new) for x in seen)
+            emit = sum(self.seen.get(x, self.other if x.startswith("marker ") else self.new) for x in seen)
             if score is None:
                 score = self.first + emit
             else:
@@ -98,8 +100,9 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
     lines = F.transform("lines", lambda x: F.struct(role(x).alias("role"), F.coalesce(x["first"], F.lit(False)).alias("first"), x["line"].alias("line")))
     counts = labelled.where(F.size("lines") > 0).select(lines.alias("lines")).mapInArrow(_count, "state string, seen string, n long").groupBy("state", "seen").agg(F.sum("n").alias("n"))
     marker = F.col("seen").startswith("marker ")
-    common = counts.where(marker).groupBy("seen").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "seen").limit(MAX_MARKERS).select("seen")
-    rows = counts.where(~marker).union(counts.where(marker).join(common, "seen").select("state", "seen", "n"))
+    common = counts.where(marker).groupBy("seen").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "seen").limit(MAX_MARKERS).select("seen", F.lit(True).alias("common"))
+    shared = F.when(marker & F.col("common").isNull(), OTHER).otherwise(F.col("seen")).alias("seen")
+    rows = counts.join(common, "seen", "left").groupBy("state", shared).agg(F.sum("n").alias("n"))
     return RoleModel([tuple(r) for r in rows.collect()])
 
 

@@ -241,6 +241,15 @@ def test_transcripts(spark):
         assert [tuple(t) for t in row.turns] == want
 
 
+def test_rare_speakers_start_turns(spark):
+    # Made-up chats with more speaker names than have counts of their own.
+    last = lambda i: ("user", True, f"N{i}: aaaa") if i % 2 else ("assistant", False, "aaaaaaaaaa")
+    table = spark.createDataFrame([(i, [("user", True, f"N{i}: aaaa"), ("assistant", True, "Bot: aaaaaa"), last(i)]) for i in range(1200)],
+                                  "conv_id long, lines array<struct<role:string,first:boolean,line:string>>")
+    found = transcripts.fit_roles(table).decode(["N5000: aaaa", "Bot: aaaaaa", "N5001: aaaa"])
+    assert found == [("user", True), ("assistant", True), ("user", True)]
+
+
 def test_empty_tables(spark, nothing, scratch):
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     for result in (quality.keep_good(nothing), lines.without_repeated_lines(nothing), near_duplicates.one_of_each(nothing), leakage.without_leaks(nothing, items),

@@ -24,8 +24,8 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def words(text: str | Column) -> Column:
-    """The text's words in their own case; NULL has none."""
-    return F.array_remove(F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), BREAKS), "")
+    """The text's words, A to Z in lower case; NULL has none."""
+    return F.array_remove(F.split(ascii_lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))), BREAKS), "")
 
 
 def ascii_lower(column: Column) -> Column:
@@ -41,22 +41,17 @@ def _small(df: DataFrame) -> DataFrame:
 
 def item_windows(items: DataFrame) -> DataFrame:
     """(item_id, window): every distinct window of each item, as an array of words in lower case."""
-    w = F.split(ascii_lower(F.array_join("w", " ")), " ")
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - WINDOW + 1, F.lit(1)))
-    return (items.select("item_id", words("text").alias("w")).where(F.size("w") > 0).withColumn("w", w)
+    return (items.select("item_id", words("text").alias("w")).where(F.size("w") > 0)
             .select("item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i, WINDOW))).alias("window")).distinct())
 
 
 def prefix_tokens(windows: DataFrame, positions: DataFrame) -> DataFrame:
-    """(token, offset, window): for each distinct window its word that is rarest in ``positions``, and where it stands.
-
-    ``token`` is lower-cased by full Unicode rules, which joins at least what A-Z lower-casing joins; the comparison of
-    whole windows then applies the exact rule.
-    """
+    """(token, offset, window): for each distinct window its word that is rarest in ``positions``, and where it stands."""
     windows = windows.select("window").distinct()
-    vocabulary = _small(windows.select(F.explode(F.transform("window", F.lower)).alias("token")).distinct())
+    vocabulary = _small(windows.select(F.explode("window").alias("token")).distinct())
     counts = _small(positions.join(vocabulary, "token").groupBy("token").count())
-    placed = windows.select("window", F.posexplode("window").alias("offset", "token")).withColumn("token", F.lower("token"))
+    placed = windows.select("window", F.posexplode("window").alias("offset", "token"))
     return (placed.join(counts, "token", "left")
             .groupBy("window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token", "offset")).alias("rarest"))
             .where("rarest.n > 0").select("rarest.token", "rarest.offset", "window"))
@@ -69,13 +64,13 @@ def hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``doc_id`` (unique) and ``text``; ``items`` has ``item_id`` and ``text``.  Texts and items without words match
     nothing; repeated items and rows of other columns change nothing.
     """
-    positions = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), BREAKS)).alias("at", "token"))
+    positions = docs.select("doc_id", F.posexplode(F.split(ascii_lower(F.col("text")), BREAKS)).alias("at", "token"))
     # A text that opens with a break has an empty first word, which shifts the positions by one.
     shift = F.col("text").rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]").cast("int")
     tokens = _small(prefix_tokens(item_windows(items), positions.select("token")))
     candidates = (positions.join(tokens, "token").select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "window")
                   .where("start >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "window")).alias("found")))
-    fits = lambda c: F.split(ascii_lower(F.array_join(F.slice("w", c["start"] - F.col("shift") + 1, F.size(c["window"])), " ")), " ") == c["window"]
+    fits = lambda c: F.slice("w", c["start"] - F.col("shift") + 1, F.size(c["window"])) == c["window"]
     # Saved here, because a later filter would otherwise move down and split the text again for every candidate.
     found = reliable_checkpoint(
         docs.select("doc_id", "text").join(candidates, "doc_id")

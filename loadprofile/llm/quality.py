@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprofile.llm.common import documents, spare_name
+from loadprofile.llm.common import documents, saved, spare_name
 from loadprofile.session import reliable_checkpoint
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -108,7 +108,8 @@ def with_verdict(measured: DataFrame, name: str, verdict: str, groups: tuple[str
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
     m, ok = spare_name(docs, "_measures"), spare_name(docs, "_passes")
-    return with_verdict(with_measures(docs, m), m, ok).where(F.col(ok)).select(*docs.columns)
+    # Saved first: the filter on the verdict would otherwise move down and work out every measure many times per row.
+    return with_verdict(saved(with_measures(docs, m), "measured"), m, ok).where(F.col(ok)).select(*docs.columns)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ def made_texts() -> list[str | None]:
         words = text.split(" ")
         words[rng.randrange(len(words))] = "changed"
         texts += [text, " ".join(words), text + " " + texts[3]]
-    return texts + [None, "", " \n\t", "one", "\n\n", "<|endoftext|> a", "word " * 3000, "aaaa" * 500]
+    return texts + [None, "", " \n\t", "one", "\n\n", "<|endoftext|> a", "word " * 3000, "aaaa" * 500, "ΟΔΟΣ'ΑΒΓ one two three four five six seven eight nine"]
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,7 @@ def test_limits_follow_the_source(spark):
 
 
 def test_leakage(spark, docs, texts):
-    items = [(1, " ".join(split(texts[0])[:14])), (2, texts[5]), (2, texts[5]), (3, "Wind, mill"), (4, None), (5, "..."), (10, "not there at all")]
+    items = [(1, " ".join(split(texts[0])[:14])), (2, texts[5]), (2, texts[5]), (3, "Wind, mill"), (4, None), (5, "..."), (10, "not there at all"), (11, texts[len(texts) - 1])]
     breaks = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     windows = {}
     for item, text in items:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadprofile.session import run_folder
 
+BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])  # by byte: is it ASCII white space
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")

@@ -83,7 +83,7 @@ def tree_paths(leaves: DataFrame) -> DataFrame:
     nodes, tiers = _ranked(leaves), []
     while True:
         tiers.append(saved(_rolled_up(nodes), "tree-blocks"))
-        nodes = tiers[-1].select("tree", F.col("block").alias("rank"), (F.col("left") - DIGITS).alias("left"), "node.hash", F.col("block").alias("item"))
+        nodes = tiers[-1].select("tree", F.col("block").alias("rank"), F.greatest(F.col("left") - DIGITS, F.lit(0)).alias("left"), "node.hash", F.col("block").alias("item"))
         if nodes.where("left > 0").isEmpty():
             break
     down = nodes.select("tree", F.col("rank").alias("block"), F.col("hash").alias("top"), F.array().cast(f"array<{STEP}>").alias("above"))

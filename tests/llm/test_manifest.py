@@ -24,7 +24,7 @@ def climb(leaves):
     return nodes[0], beside
 
 
-@pytest.mark.parametrize("sizes", [{None: 1}, {"en": 3, None: 2, "": 1, "é": 8, "de": 5}, {"en": 700, "fr": 257, "de": 256}])
+@pytest.mark.parametrize("sizes", [{None: 1}, {"en": 3, None: 2, "": 1, "é": 8, "de": 5}, {"en": 700, "fr": 257, "de": 256, "it": 3}])
 def test_roots_and_proofs(spark, sizes):
     rows = [(7 * i + at, None if i % 3 == 0 else f"tëxt {i}", lang, "s", None if i % 5 == 0 else i)
             for at, (lang, n) in enumerate(sizes.items()) for i in range(n)]

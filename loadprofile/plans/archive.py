@@ -7,7 +7,7 @@ file's name, so accepted and rejected lines together are the whole archive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadprofile.plans.staging import read_staged, stage
@@ -16,8 +16,8 @@ from loadprofile.session import run_folder
 from loadprofile.sources import tables
 from loadprofile.sources.files import write_partitioned
 
-# A field is quoted, with inner quotes doubled, or runs to the next comma.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field follows a comma; it is quoted, with inner quotes doubled, or runs to the next comma.
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -25,7 +25,7 @@ DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def fields(line: str) -> Column:
     """The fields of a CSV line, without their quotes; an empty field is NULL."""
     # Most lines have no quotes, and a plain split is several times faster.
-    quoted = F.transform(F.regexp_extract_all(line, F.lit(FIELD), F.lit(1)), lambda f: F.when(
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(FIELD), F.lit(1)), lambda f: F.when(
         f.rlike(r'(?s)\A".*"\z'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
     every = F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ",", -1))
     return F.transform(every, lambda f: F.when(f != "", f))
@@ -71,3 +71,40 @@ def stage_archive(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "archive")
     stage_lines(tables.read_table(spark, root, "raw_lines"), f"{base}/staged", f"{base}/rejected")
     return read_staged(spark, f"{base}/staged")
+
+
+def csv_values(lines: DataFrame) -> DataFrame:
+    """(column_name, value): every field of every line that has as many fields as its header; names in lower case."""
+    headers = lines.select("header").distinct().select("header", F.transform(fields("header"), F.lower).alias("names"))
+    split = lines.join(headers, "header").select("names", fields("line").alias("fields")).where(F.size("names") == F.size("fields"))
+    return split.select(F.explode(F.arrays_zip("names", "fields")).alias("f")).select(
+        F.col("f.names").alias("column_name"), F.col("f.fields").alias("value"))
+
+
+def value_type(value: str) -> Column:
+    """The narrowest type that holds a text exactly as it is written; NULL is ``empty``."""
+    v = F.col(value)
+    return (F.when(v.isNull(), "empty")
+            .when(v.rlike(r"\A[+-]?[0-9]+\z") & v.try_cast("bigint").isNotNull(), "bigint")
+            .when(v.rlike(NUMBER), "double")
+            .when(v.rlike(DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(), "date")
+            .otherwise("string"))
+
+
+def inferred_types(lines: DataFrame) -> DataFrame:
+    """Per column and type of value: how many values, the first in byte order, and the type that fits the whole column.
+
+    Counts and examples merge across tasks, so every value takes part and next to nothing is shuffled.  A value that widens
+    its column is named by the row of its type.
+    """
+    kinds = csv_values(lines).groupBy("column_name", value_type("value").alias("value_type")).agg(
+        F.count("*").alias("values"), F.min("value").alias("example"))
+    found = F.array_sort(F.collect_set(F.when(F.col("value_type") != "empty", F.col("value_type"))).over(Window.partitionBy("column_name")))
+    narrowest = (F.when(F.size("found") == 1, F.col("found")[0])
+                 .when(F.col("found") == F.array(F.lit("bigint"), F.lit("double")), "double").otherwise("string"))
+    return kinds.withColumn("found", found).select("column_name", "value_type", narrowest.alias("column_type"), "values", "example")
+
+
+def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:
+    """The type of every column of the archived CSV files, and the values that keep it from being narrower."""
+    return inferred_types(tables.read_table(spark, root, "raw_lines"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadprofile.functions import slots as S
 from loadprofile.operators.deliveries import KEY, apply_deliveries, latest_deliveries
 from loadprofile.plans import sqltext as Q
+from loadprofile.plans.register import clean_id
 from loadprofile.schemas import SLOTS
 from loadprofile.sources import tables
 
@@ -36,8 +37,8 @@ def resent_changes_report(spark: SparkSession, root: str) -> DataFrame:
         F.datediff(F.to_date("sent_at"), F.col("day")).cast("int").alias("delay_days"))
 
 
-# Same tie-break as ``latest_deliveries``: larger slot values first, NULL smallest.
-_TIE_BREAK = ", ".join(f"{s} DESC NULLS LAST" for s in SLOTS)
+# Same tie-break as ``latest_deliveries``.
+_TIE_BREAK = ", ".join(f"{s} ASC NULLS LAST" for s in SLOTS)
 
 RESENT_CHANGES_REPORT_SQL = f"""
 WITH latest AS (
@@ -68,3 +69,34 @@ SELECT LCLid, day, {Q.slot_list()} FROM meter_days m
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.LCLid = m.LCLid AND l.day = m.day)
 UNION ALL SELECT LCLid, day, {Q.slot_list()} FROM latest
 """
+
+
+def trusted_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per real household and day: its latest delivery if there is one, else the mean of its versions.
+
+    Ids are cleaned first, so one household's spellings meet.  ``versions`` counts the distinct sets of slots among the first
+    readings, ``resent`` tells whether the day was delivered again.
+    """
+    cleaned = lambda df: df.where("LCLid IS NOT NULL AND day IS NOT NULL").withColumn("LCLid", clean_id("LCLid"))
+    versions = cleaned(tables.meter_days(spark, root)).distinct().groupBy(*KEY).agg(
+        F.count("*").alias("versions"), *[S.mean(s).alias(f"mean_{s}") for s in SLOTS])
+    latest = latest_deliveries(cleaned(tables.resent_days(spark, root)))
+    resent = F.col("sent_at").isNotNull()
+    return versions.join(latest, KEY, "full").select(
+        F.col("LCLid").alias("household_id"), "day", *[F.when(resent, F.col(s)).otherwise(F.col(f"mean_{s}")).alias(s) for s in SLOTS],
+        F.coalesce("versions", F.lit(0)).alias("versions"), resent.alias("resent"))
+
+
+TRUSTED_READINGS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT * REPLACE (upper(trim(LCLid, ' ')) AS LCLid), row_number() OVER (
+      PARTITION BY upper(trim(LCLid, ' ')), day ORDER BY sent_at DESC, {_TIE_BREAK}) AS rn FROM resent_days) WHERE rn = 1),
+versions AS (
+  SELECT LCLid, day, count(*) AS versions, {", ".join(f"{Q.mean(s)} AS {s}" for s in SLOTS)}
+  FROM (SELECT DISTINCT upper(trim(LCLid, ' ')) AS LCLid, day, {Q.slot_list()} FROM meter_days WHERE LCLid IS NOT NULL AND day IS NOT NULL)
+  GROUP BY 1, 2)
+SELECT coalesce(v.LCLid, l.LCLid) AS household_id, coalesce(v.day, l.day) AS day,
+       {", ".join(f"CASE WHEN l.rn = 1 THEN l.{s} ELSE v.{s} END AS {s}" for s in SLOTS)},
+       coalesce(v.versions, 0) AS versions, l.rn IS NOT NULL AS resent
+FROM versions v FULL JOIN latest l ON v.LCLid = l.LCLid AND v.day = l.day
+"""

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprofile.functions import slots as S
-from loadprofile.operators.deliveries import KEY, apply_deliveries
+from loadprofile.operators.deliveries import apply_deliveries, latest_deliveries
 from loadprofile.plans.staging import read_staged, stage
 from loadprofile.schemas import READINGS, RESENT_DAYS, SLOTS
 from loadprofile.session import run_folder
 from loadprofile.sources import tables
+from loadprofile.sources.files import committed
 
 FILES_PER_DAY = 4
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -126,12 +127,6 @@ def stream_network_load(spark: SparkSession, root: str) -> DataFrame:
 
 # --- late deliveries ------------------------------------------------------------
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether Spark has finished writing ``path``; it leaves a marker file then."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def _merge_into(staged: str, work: str):
     """foreachBatch sink: rewrite the touched day partitions with each key's latest delivery.
 
@@ -144,7 +139,7 @@ def _merge_into(staged: str, work: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sent, merged = f"{work}/sent/batch_id={batch_id}", f"{work}/merged/batch_id={batch_id}"
-        if not _committed(spark, merged):
+        if not committed(spark, merged):
             batch.write.mode("overwrite").parquet(sent)
             latest = spark.read.schema(batch.schema).parquet(sent)
             # At most one value per calendar day; as literals they prune the staged folders.
@@ -163,9 +158,7 @@ def start_upsert_stream(spark: SparkSession, source: str, staged: str, checkpoin
     """Upsert arriving late deliveries into the staged readings by (household, day); latest ``sent_at`` wins."""
     use_rocksdb(spark)
     resent = read_stream(spark, source, RESENT_DAYS, files_per_batch)
-    best = F.max(F.struct("sent_at", *SLOTS)).alias("b")
-    latest = resent.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"b.{c}").alias(c) for c in SLOTS + ["sent_at"]])
-    writer = latest.writeStream.outputMode("update").foreachBatch(_merge_into(staged, f"{checkpoint}/batches"))
+    writer = latest_deliveries(resent).writeStream.outputMode("update").foreachBatch(_merge_into(staged, f"{checkpoint}/batches"))
     return _run(writer, checkpoint, once)
 
 
@@ -197,7 +190,7 @@ FROM (SELECT DISTINCT * FROM meter_days WHERE day IS NOT NULL) GROUP BY day
 STREAM_LATE_READINGS_UPSERT_SQL = f"""
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY LCLid, day
-                   ORDER BY sent_at DESC, {", ".join(f"{s} DESC NULLS LAST" for s in SLOTS)}) AS rn FROM resent_days)
+                   ORDER BY sent_at DESC, {", ".join(f"{s} ASC NULLS LAST" for s in SLOTS)}) AS rn FROM resent_days)
   WHERE rn = 1)
 SELECT LCLid, day, {", ".join(SLOTS)} FROM meter_days m
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.LCLid = m.LCLid AND l.day = m.day)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
-from loadprofile.plans.archive import stage_lines
+from loadprofile.plans.archive import inferred_types, stage_lines
+from loadprofile.plans.changed_files import NO_DAY, ledger_report, stage_changes
 from loadprofile.plans.staging import read_staged
 from loadprofile.schemas import RAW_LINES, SLOTS
 
@@ -18,7 +20,7 @@ def _line(day="2023-04-01", lclid="MAC000000001", first="0.5", rest=",0.1" * 47,
 
 def test_lines_are_staged_or_set_aside(spark, scratch):
     # All lines are made up for this test, the damaged ones on purpose.
-    good = [_line(), _line(), _line(lclid='"mac, ""1"" "', first='""'), _line(day="", first="-1e-1")]
+    good = [_line(), _line(), _line(lclid='"mac, ""1"" "', first='""'), _line(day="", first="-1e-1"), _line(day="", first='"0.7"')]
     bad = [_line(day="2023-02-30"), _line(day="2023-4-1"), _line(first="n/a"), _line(first="NaN"), _line(note=""), ""]
     rows = [("a.csv", HEADER, line) for line in good + bad] + [("b.csv", SHORT, _line(rest=",0.1" * 46, note=""))]
     lines = spark.createDataFrame(rows, RAW_LINES)
@@ -27,6 +29,58 @@ def test_lines_are_staged_or_set_aside(spark, scratch):
         got = sorted(((r.LCLid, r.day, r.hh_0, r.hh_47) for r in read_staged(spark, f"{scratch}/staged").collect()), key=str)
         day = date(2023, 4, 1)
         assert got == sorted([("MAC000000001", day, 0.5, 0.1)] * 2 + [
-            ('mac, "1" ', day, None, 0.1), ("MAC000000001", None, -0.1, 0.1)], key=str)
+            ('mac, "1" ', day, None, 0.1), ("MAC000000001", None, -0.1, 0.1), ("MAC000000001", None, 0.7, 0.1)], key=str)
         rejected = spark.read.parquet(f"{scratch}/rejected").select("file", "header", "line").collect()
         assert sorted(map(tuple, rejected)) == sorted(rows[len(good):])
+
+
+def test_types_are_inferred_from_every_value(spark):
+    # Made-up lines; each column but the first holds one value that widens it.
+    header = 'Id,"Day",n,x,"t"'
+    lines = ["1,2024-01-01,5,1.5,a", '2,2024-02-30,9223372036854775808,1e3,"b, ""c"""', "-3,2024-01-02,+7,,", "1,2,3", "1,2024-01-01,5,1.5, a"]
+    rows = inferred_types(spark.createDataFrame([("f", header, x) for x in lines] + [("g", "X", "7")], RAW_LINES)).collect()
+    assert {tuple(r) for r in rows} == {
+        ("id", "bigint", "bigint", 4, "-3"), ("day", "date", "string", 3, "2024-01-01"), ("day", "string", "string", 1, "2024-02-30"),
+        ("n", "bigint", "double", 3, "+7"), ("n", "double", "double", 1, "9223372036854775808"),
+        ("x", "double", "double", 3, "1.5"), ("x", "empty", "double", 1, None), ("x", "bigint", "double", 1, "7"),
+        ("t", "string", "string", 3, " a"), ("t", "empty", "string", 1, None)}
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+
+def test_only_days_of_changed_files_are_rewritten(spark, scratch):
+    # A made-up archive that grows, changes and shrinks.
+    day = lambda d, v=0.5: _line(day=f"2023-04-0{d}", first=str(v))
+    archive = {"a": [day(1), day(1), day(2)], "b": [day(2), "cut off"], "c": [day(4), _line(day="")]}
+    table = lambda: spark.createDataFrame([(f, HEADER, x) for f, lines in archive.items() for x in lines], RAW_LINES)
+    files_of = lambda: {d: sorted(os.listdir(f"{scratch}/now/staged/{d}")) for d in os.listdir(f"{scratch}/now/staged") if "=" in d}
+
+    def run(expected: set[str], label: str):
+        before = files_of() if os.path.exists(f"{scratch}/now") else {}
+        got = {r.file: tuple(r)[1:] for r in ledger_report(stage_changes(table(), f"{scratch}/now")).collect()}
+        after = files_of()
+        assert {d.split("=")[1] for d in after if after[d] != before.get(d)} == expected
+        stage_lines(table(), f"{scratch}/{label}", f"{scratch}/{label}-rejected")
+        assert _same(read_staged(spark, f"{scratch}/now/staged"), read_staged(spark, f"{scratch}/{label}"))
+        columns = RAW_LINES.fieldNames()
+        assert _same(spark.read.parquet(f"{scratch}/now/rejected").select(columns), spark.read.schema(RAW_LINES).parquet(f"{scratch}/{label}-rejected").select(columns))
+        return got
+
+    april = lambda d: date(2023, 4, d)
+    assert run({"2023-04-01", "2023-04-02", "2023-04-04", NO_DAY}, "first") == {
+        "a": (3, 0, 2, april(1), april(2)), "b": (1, 1, 1, april(2), april(2)), "c": (2, 0, 1, april(4), april(4))}
+    archive["a"].reverse()
+    run(set(), "reordered")
+    archive["a"] = [day(1, 0.7), day(3)]
+    run({"2023-04-01", "2023-04-02", "2023-04-03"}, "replaced")
+    # A run that stopped before its ledger was written, for an archive that has changed again since.
+    archive["b"] = [day(5)]
+    run({"2023-04-02", "2023-04-05"}, "begun")
+    os.rename(f"{scratch}/now/ledger/run=3", f"{scratch}/lost")
+    archive["b"] = [day(2), "cut off"]
+    run({"2023-04-02", "2023-04-05"}, "after a stop")
+    del archive["c"]
+    assert run({"2023-04-04", NO_DAY}, "withdrawn").keys() == {"a", "b"}
+    run(set(), "unchanged")

@@ -54,6 +54,7 @@ CASES += [
     (segments.heating_sensitivity, segments.HEATING_SENSITIVITY_SQL),
     (segments.tariff_monthly_comparison, segments.TARIFF_MONTHLY_COMPARISON_SQL),
     (segments.peak_coincidence_by_group, segments.PEAK_COINCIDENCE_BY_GROUP_SQL),
+    (deliveries.trusted_readings, deliveries.TRUSTED_READINGS_SQL),
     (register.household_register, register.HOUSEHOLD_REGISTER_SQL),
     (register.refresh_audit, register.REFRESH_AUDIT_SQL),
 ]

@@ -119,3 +119,32 @@ def test_published_table_is_found_by_exact_name_and_read_by_value(spark):
     jdbc.publish(spark, rows, url, "APP.day_load", props)
     back = jdbc.read_table(spark, url, "APP.day_load", props, by="k")
     assert back.rdd.getNumPartitions() == 3 and sorted(r.v for r in back.collect()) == [1, 2, 3]
+
+
+def test_csv_files_of_different_layouts(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/meter_days.parquet").select(*READINGS.fieldNames())
+    parts = [raw.where(F.pmod(F.hash("*"), F.lit(3)) == i) for i in range(3)]
+    layouts = [parts[0], parts[1].select("day", "LCLid", *reversed(SLOTS)),
+               parts[2].select(F.lit("x").alias("note"), *[F.col(c).alias(c.upper()) for c in raw.columns])]
+    for i, part in enumerate(layouts):
+        part.coalesce(1).write.options(**files.CSV_TEXT_AS_IS, compression="gzip" if i == 1 else "none").mode("append").csv(f"{scratch}/blocks")
+    assert_same_rows(files.read_csv(spark, f"{scratch}/blocks", READINGS), odd, ORDERED)
+
+
+def test_lookup_files(spark, scratch):
+    # Made-up files with every kind of text that CSV has to quote.
+    from loadprofile.sources import lookups
+    for name, text in {
+        "households": 'file,Acorn,Acorn_grouped,LCLid,stdorToU\nb.csv," A, ""B""\n\\C ",,mac 1 ,""\n',
+        "holidays": "holiday_name,Bank holidays\nNew Year,2024-01-01\nNone,\n",
+        "weather": "time,icon,windBearing,temperature,visibility,dewPoint,pressure,apparentTemperature,windSpeed,precipType,humidity,summary\n"
+                   "2024-03-31 02:30:00,rain,12,0.1,,,,,3,,,\n",
+    }.items():
+        with open(f"{scratch}/{name}.csv", "w", newline="") as f:
+            f.write(text)
+    assert [tuple(r) for r in lookups.read_households(spark, f"{scratch}/households.csv").collect()] == [
+        ("mac 1 ", None, ' A, "B"\n\\C ', None, "b.csv")]
+    assert [tuple(r) for r in lookups.read_holidays(spark, f"{scratch}/holidays.csv").collect()] == [
+        (D(2024, 1, 1), "New Year"), (None, "None")]
+    row = lookups.read_weather(spark, f"{scratch}/weather.csv").first()
+    assert (str(row.time), row.icon, row.windBearing, row.temperature, row.visibility) == ("2024-03-31 02:30:00", "rain", 12, 0.1, None)

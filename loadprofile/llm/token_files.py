@@ -9,6 +9,7 @@ indexed by the next bits gives each token at once.  The offsets let all stretche
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,13 +27,61 @@ from loadprofile.session import run_folder
 LONGEST_CODE = 20
 STRETCH = 256  # tokens between two stored bit offsets
 BLOCK_TOKENS = 400_000
+MAX_PIECES = 300_000  # whose ids a worker keeps
+
+
+class Encoder:
+    """A byte-level tokenizer that encodes each distinct piece of text once.
+
+    Its splitter never joins a space to what comes before it, and joins it to a word that follows.  So a text can be cut
+    before every space that has a visible character beside it without changing any id.  Tokenizers that split or change
+    texts in other ways get them whole.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # it runs in the task's own thread
+        self.tokenizer, rules = Tokenizer.from_str(definition), json.loads(definition)
+        splitter = rules["pre_tokenizer"] or {}
+        self.cuts = (rules["normalizer"] is None and rules["post_processor"] is None and splitter.get("type") == "ByteLevel"
+                     and splitter["use_regex"] and not splitter["add_prefix_space"]
+                     and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"]))
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The ids of each text in ``data``, as little-endian unsigned 32-bit integers."""
+        visible = (data > 32) & (data < 127)
+        ahead, behind = np.append(visible[1:], False), np.append(False, visible[:-1])
+        ends = offsets[1:][offsets[1:] > offsets[:-1]]
+        ahead[ends - 1] = False
+        start = (data == 32) & (ahead | behind) if self.cuts else np.zeros(len(data), bool)
+        start[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
+        starts = np.flatnonzero(start)
+        places = np.append(starts, len(data)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
+        ids = self._encoded(pieces.dictionary.to_pylist())
+        pool, sizes = np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
+        codes = pieces.indices.to_numpy()
+        counts = sizes[codes]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        every = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - total[:-1], counts) + np.arange(total[-1])].tobytes()
+        at = 4 * total[np.searchsorted(starts, offsets)]
+        return [every[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+
+    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
+        if len(self.known) > MAX_PIECES:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        fresh = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded)}
+        ids = [fresh.get(p) or self.known.get(p, b"") for p in pieces]
+        self.known.update((p, i) for p, i in fresh.items() if len(p) <= 40)
+        return ids
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON text, kept for the next task of the same worker; it runs in the task's own thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
+def encoder(definition: str) -> Encoder:
+    """The encoder of a tokenizer's JSON text, kept for the next task of the same worker."""
+    return Encoder(definition)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -101,10 +150,8 @@ def _blocks(definition, end_id: int):
                 "part": part, "number": number, "doc_ids": names, "sizes": [len(t) // 4 for t in texts], "ids": b"".join(texts)}], schema)
 
         end = end_id.to_bytes(4, "little")
-        for batch, _, _ in text_blocks(batches):
-            encoded = tokenizer.encode_batch_fast([text or "" for text in batch.column(1).to_pylist()], add_special_tokens=False)
-            for name, encoding in zip(batch.column(0).to_pylist(), encoded):
-                ids = np.array(encoding.ids, "<u4").tobytes()
+        for batch, data, offsets in text_blocks(batches):
+            for name, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(data, offsets)):
                 names.append(name)
                 texts.append(ids + end)
                 size += len(ids) // 4 + 1

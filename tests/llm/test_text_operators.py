@@ -182,6 +182,19 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
         at += len(ids)
 
 
+def test_pieces_encode_as_whole_texts_do():
+    rng = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "a", "b'll", "é", "λό", "1", "23", "!", "<|endoftext|>", "x y", "'s"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(30_000)]
+    raw = [t.encode() for t in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
+    definition = open(token_files.byte_tokenizer(), encoding="utf-8").read()
+    got = token_files.Encoder(definition).encode(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    want = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for text, ids, encoding in zip(texts, got, want):
+        assert np.frombuffer(ids, "<u4").tolist() == encoding.ids, repr(text)
+
+
 def test_token_files_hold_long_runs_of_blanks(spark, scratch):
     long = {1: "a" + " " * 2_000_000 + "b", 2: "a" + "\n" * 2_000_000 + "b"}
     token_files.write_token_files(spark.createDataFrame(list(long.items()), "doc_id long, text string"), f"{scratch}/t", token_files.byte_tokenizer(), end_id=2)

@@ -55,12 +55,15 @@ class _Lines:
         return mix(self.span(self.lo, self.hi) + (self.hi - self.lo).astype(np.uint64))
 
     def halves(self) -> np.ndarray:
-        """Four keys a line: its first and last half, as a line of its own length and as one word longer than another."""
+        """Four keys a line: its first and last half, as a line of its own length and as one word longer than another.
+
+        They only tell which lines to look at, so 48 bits do, which take less room than 64.
+        """
         keys = []
         for less in (0, 1):
             n = self.hi - self.lo - less
             for side, (lo, hi) in enumerate([(self.lo, self.lo + n // 2), (self.hi - (n - n // 2), self.hi)]):
-                keys.append(mix(mix(self.span(lo, hi)) + (2 * n + side).astype(np.uint64)))
+                keys.append(mix(mix(self.span(lo, hi)) + (2 * n + side).astype(np.uint64)) >> np.uint64(16))
         return np.stack(keys, 1)
 
     def variants(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,13 +30,32 @@ STRETCH = 256  # tokens between two stored bit offsets
 BLOCK_TOKENS = 400_000
 MAX_PIECES = 300_000  # whose ids a worker keeps
 
+# Kinds of bytes: letters, digits, other visible ASCII signs, the space, and other ASCII white space; 0 for the rest.
+LETTER, DIGIT, SIGN, SPACE, BREAK = range(1, 6)
+KINDS = np.array([0 if b > 126 else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else SIGN if b > 32
+                  else SPACE if b == 32 else BREAK if 9 <= b <= 13 else 0 for b in range(256)], np.uint8)
+
+
+def _cuts() -> np.ndarray:
+    """Whether a text can be cut before a byte, by the kinds of the byte before it, of itself, and of the next."""
+    cut = np.zeros((6, 6, 6), bool)
+    visible = slice(LETTER, SIGN + 1)
+    # The last of several blanks before a word is parted from the others.
+    cut[visible, SPACE:], cut[:, SPACE:, visible] = True, True
+    cut[BREAK, visible] = True
+    cut[LETTER, DIGIT:SIGN + 1] = cut[DIGIT, LETTER] = cut[DIGIT, SIGN] = True
+    return cut
+
+
+CUTS = _cuts()
+
 
 class Encoder:
     """A byte-level tokenizer that encodes each distinct piece of text once.
 
-    Its splitter never joins a space to what comes before it, and joins it to a word that follows.  So a text can be cut
-    before every space that has a visible character beside it without changing any id.  Tokenizers that split or change
-    texts in other ways get them whole.
+    Its splitter parts letters, digits, signs and white space, but joins one space to what follows it and an apostrophe to
+    some letters.  So a text can be cut at most changes between these kinds without changing any id.  Only ASCII
+    characters count; next to others, nothing is cut.  Tokenizers that split or change texts in other ways get them whole.
     """
 
     def __init__(self, definition: str):
@@ -45,16 +65,19 @@ class Encoder:
         self.cuts = (rules["normalizer"] is None and rules["post_processor"] is None and splitter.get("type") == "ByteLevel"
                      and splitter["use_regex"] and not splitter["add_prefix_space"]
                      and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"]))
+        self.special = [t["content"].encode() for t in rules["added_tokens"]]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The ids of each text in ``data``, as little-endian unsigned 32-bit integers."""
-        visible = (data > 32) & (data < 127)
-        ahead, behind = np.append(visible[1:], False), np.append(False, visible[:-1])
-        ends = offsets[1:][offsets[1:] > offsets[:-1]]
-        ahead[ends - 1] = False
-        start = (data == 32) & (ahead | behind) if self.cuts else np.zeros(len(data), bool)
-        start[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
+        kind = KINDS[data]
+        ahead, behind = np.append(kind[1:], 0), np.append(np.uint8(0), kind[:-1])
+        some = offsets[1:] > offsets[:-1]
+        ahead[offsets[1:][some] - 1] = 0
+        start = CUTS[behind, kind, ahead] if self.cuts else np.zeros(len(data), bool)
+        if self.cuts and any(name in bytes(data) for name in self.special):
+            start &= (kind >= SPACE) | (behind >= SPACE)  # a special token has no white space, but signs and letters
+        start[offsets[:-1][some]] = True
         starts = np.flatnonzero(start)
         places = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
@@ -72,7 +95,7 @@ class Encoder:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        fresh = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded)}
+        fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded)}
         ids = [fresh.get(p) or self.known.get(p, b"") for p in pieces]
         self.known.update((p, i) for p, i in fresh.items() if len(p) <= 40)
         return ids

@@ -117,7 +117,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     lines = saved(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.any_value("halves").alias("halves")).select("first", "halves"), "lines")
     halves = lines.select("first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("first").alias("lo"), F.max("first").alias("hi")).where("lo < hi").select("half")
+    shared = halves.groupBy("half").count().where("count > 1").select("half")  # a line's own four differ
     near = halves.join(shared, "half").select("first.*").distinct().groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
 
     keys = text.join(near, "doc_id").select("doc_id", "text", "wanted").mapInArrow(

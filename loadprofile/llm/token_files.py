@@ -75,8 +75,13 @@ class Encoder:
         some = offsets[1:] > offsets[:-1]
         ahead[offsets[1:][some] - 1] = 0
         start = CUTS[behind, kind, ahead] if self.cuts else np.zeros(len(data), bool)
-        if self.cuts and any(name in bytes(data) for name in self.special):
-            start &= (kind >= SPACE) | (behind >= SPACE)  # a special token has no white space, but signs and letters
+        raw = data.tobytes()
+        for name in self.special:  # what surrounds a special token is split as if the text ended there, so such texts stay whole
+            at = raw.find(name)
+            while at >= 0:
+                text = np.searchsorted(offsets, at, "right")
+                start[offsets[text - 1]:offsets[text]] = False
+                at = raw.find(name, offsets[text])
         start[offsets[:-1][some]] = True
         starts = np.flatnonzero(start)
         places = np.append(starts, len(data)).astype(np.int64)

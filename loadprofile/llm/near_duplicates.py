@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its distinct five-word shingles.  128 hash minima per set give 32 band keys and, of each
-minimum, four low bits: a signature of 512 bits.  Documents that share a band key are candidates; the number of equal
+A document is the set of its distinct five-word shingles.  Of 512 hash minima per set, 128 give 32 band keys, and all give
+four low bits each: a signature of 2048 bits.  Documents that share a band key are candidates; the number of equal
 minima by these bits, corrected for chance, estimates their similarity; what may reach the threshold is compared on full sets.
 
 Documents with equal sets form one class and take part through its smallest id.  Within a band bucket, everyone is first
@@ -25,13 +25,13 @@ from loadprofile.session import reliable_checkpoint
 
 SHINGLE = 5
 THRESHOLD = 0.75
-MINIMA, BAND_ROWS = 128, 4  # at similarity 0.75, a pair shares no band key once in 190,000 cases
+BANDS, BAND_ROWS = 32, 4  # at similarity 0.75, a pair shares no band key once in 190,000 cases
+MINIMA = 512
 BITS = 4
 WORDS = [f"bits{i}" for i in range(MINIMA * BITS // 64)]
-# The estimate's standard error at the threshold is 0.04; a pair is ruled out only four of them below.
-DOUBT = 0.16
+# The estimate's standard error at the threshold is 0.021; a pair is ruled out only four of them below.
+DOUBT = 0.084
 BLOCK = 128  # documents that are compared with another block's at a time
-MAX_BROADCAST_PAIRS = 100_000  # at most two rows of 16 bytes each
 
 _random = np.random.default_rng(20240229)
 _FACTOR = (_random.integers(0, 2**31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1))
@@ -69,9 +69,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 minima[k, some] = np.minimum.reduceat(short * _FACTOR[k] + _SHIFT[k], at[some])
             prints[0, some] = np.add.reduceat(every, at[some])
             prints[1, some] = np.add.reduceat(mix(every ^ STEP), at[some])
-        bands = np.repeat(np.arange(MINIMA // BAND_ROWS, dtype=np.uint64)[:, None], len(sets), 1)
+        bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(sets), 1)
         for i in range(BAND_ROWS):
-            bands = mix(bands * STEP + minima[i::BAND_ROWS])
+            bands = mix(bands * STEP + minima[i:BANDS * BAND_ROWS:BAND_ROWS])
         bits = np.zeros((len(WORDS), len(sets)), np.uint64)
         for k in range(MINIMA):
             bits[k * BITS // 64] |= (minima[k] & np.uint32(2**BITS - 1)).astype(np.uint64) << np.uint64(k * BITS % 64)
@@ -100,6 +100,12 @@ def estimated_similarity(a: str, b: str) -> Column:
     return ((1 - unequal / MINIMA) - chance) / (1 - chance)
 
 
+def possible(a: str, b: str) -> Column:
+    """Whether two signatures allow the threshold: by the sizes of their sets, and by the estimate."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (F.least(*sizes) >= THRESHOLD * F.greatest(*sizes)) & (estimated_similarity(a, b) >= THRESHOLD - DOUBT)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs, texts = batch.columns
@@ -132,17 +138,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
     pairs = pairs.select("a", "b", (block("a") * blocks + block("b")).alias("meet"))
     wanted = pairs.select("meet", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = F.broadcast(wanted) if size["pairs"] <= MAX_BROADCAST_PAIRS else wanted  # else the texts are shuffled once
-    texts = (docs.select("doc_id", "text").join(wanted, "doc_id")
+    # The texts are shuffled once, whatever their number.
+    texts = (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
              .groupBy("meet").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts")))
     return (pairs.groupBy("meet").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).join(texts, "meet")
             .select("pairs", "texts").mapInArrow(_compare, "a long, b long"))
 
 
 def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    bits = signed.select("doc_id", F.struct(*WORDS).alias("bits"))
-    return (pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-            .where(estimated_similarity("x", "y") >= THRESHOLD - DOUBT).select("a", "b"))
+    bits = signed.select("doc_id", F.struct("n_shingles", *WORDS).alias("bits"))
+    return pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(possible("x", "y")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -169,12 +174,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = (placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
              .agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    bits = signed.select("doc_id", F.struct(*WORDS).alias("bits"))
+    bits = signed.select("doc_id", F.struct("n_shingles", *WORDS).alias("bits"))
     open_ = reliable_checkpoint(placed.join(mixed, "key").join(bits, "doc_id"))
     x, y = open_.where("part <> main").alias("x"), open_.alias("y")
     once = (F.col("y.part") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & once
-                     & (estimated_similarity("x.bits", "y.bits") >= THRESHOLD - DOUBT))
+                     & possible("x.bits", "y.bits"))
               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
               .distinct().join(star, ["a", "b"], "left_anti"))
     across = reliable_checkpoint(across)

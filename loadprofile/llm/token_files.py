@@ -98,11 +98,13 @@ class Encoder:
     def _encoded(self, pieces: list[bytes]) -> list[bytes]:
         if len(self.known) > MAX_PIECES:
             self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded)}
-        ids = [fresh.get(p) or self.known.get(p, b"") for p in pieces]
-        self.known.update((p, i) for p, i in fresh.items() if len(p) <= 40)
+        ids = list(map(self.known.get, pieces))
+        new = [i for i, known in enumerate(ids) if known is None]
+        encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in new], add_special_tokens=False)
+        for i, encoding in zip(new, encoded):
+            ids[i] = array("I", encoding.ids).tobytes()
+            if len(pieces[i]) <= 40:
+                self.known[pieces[i]] = ids[i]
         return ids
 
 
@@ -178,7 +180,7 @@ def _blocks(definition, end_id: int):
                 "part": part, "number": number, "doc_ids": names, "sizes": [len(t) // 4 for t in texts], "ids": b"".join(texts)}], schema)
 
         end = end_id.to_bytes(4, "little")
-        for batch, data, offsets in text_blocks(batches):
+        for batch, data, offsets in text_blocks(batches, 4 << 20):  # larger blocks repeat more pieces
             for name, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(data, offsets)):
                 names.append(name)
                 texts.append(ids + end)

@@ -148,3 +148,12 @@ def test_lookup_files(spark, scratch):
         (D(2024, 1, 1), "New Year"), (None, "None")]
     row = lookups.read_weather(spark, f"{scratch}/weather.csv").first()
     assert (str(row.time), row.icon, row.windBearing, row.temperature, row.visibility) == ("2024-03-31 02:30:00", "rain", 12, 0.1, None)
+
+
+def test_partitions_outside_the_write_stay(spark, scratch):
+    rows = lambda *days: spark.createDataFrame([(d, d) for d in days], "v int, day int")
+    files.write_partitioned(rows(1, 2, 3), f"{scratch}/t", "day")
+    files.write_partitioned(rows(2), f"{scratch}/t", "day")
+    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3]
+    files.write_partitioned(rows(1), f"{scratch}/t", "day", covers=["day=1", "day=3"])
+    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2]

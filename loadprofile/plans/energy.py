@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadprofile.functions import calendar as C
 from loadprofile.functions import slots as S
 from loadprofile.operators.lookups import bounded_broadcast
+from loadprofile.operators.medians import exact_medians
 from loadprofile.operators.readings import daily_totals, distinct_rows, keyed, with_row_energy
 from loadprofile.plans import sqltext as Q
 from loadprofile.schemas import SLOTS
@@ -174,7 +175,7 @@ def baseload_per_household(spark: SparkSession, root: str) -> DataFrame:
     """Each household's overnight baseload: exact median of its 01:00-05:00 half hours."""
     rows = distinct_rows(keyed(tables.meter_days(spark, root)))
     vals = rows.select("LCLid", F.explode(S.values(BASELOAD_SLOTS)).alias("v")).where(F.col("v").isNotNull())
-    return vals.groupBy("LCLid").agg(F.median("v").alias("baseload_kwh"), F.count(F.lit(1)).alias("values"))
+    return exact_medians(vals, ["LCLid"], "v").withColumnRenamed("median", "baseload_kwh")
 
 
 BASELOAD_PER_HOUSEHOLD_SQL = f"""

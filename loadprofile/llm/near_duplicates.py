@@ -6,7 +6,8 @@ minima by these bits, corrected for chance, estimates their similarity; what may
 
 Documents with equal sets form one class and take part through its smallest id.  Within a band bucket, everyone is first
 compared with the bucket's smallest id, which is linear in the bucket.  Only buckets whose members are still in
-different components after that are compared across those components.
+different components after that are compared across those components.  That is done in blocks, inside tasks: signatures
+name the documents with a likely partner, then their texts meet, and only links that join two components leave the task.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ WORDS = [f"bits{i}" for i in range(MINIMA * BITS // 64)]
 # The estimate's standard error at the threshold is 0.021; a pair is ruled out only four of them below.
 DOUBT = 0.084
 BLOCK = 128  # documents that are compared with another block's at a time
+MEMBER = ("meet long, side int, doc_id long, key long, part long, central boolean, n_shingles long, bits array<long>, "
+          "bands array<long>")
 
 _random = np.random.default_rng(20240229)
 _FACTOR = (_random.integers(0, 2**31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1))
@@ -96,6 +99,10 @@ def estimated_similarity(a: str, b: str) -> Column:
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
         unequal = unequal + F.bit_count(x)
+    return _corrected(unequal)
+
+
+def _corrected(unequal: Column | np.ndarray) -> Column | np.ndarray:
     chance = 2.0**-BITS
     return ((1 - unequal / MINIMA) - chance) / (1 - chance)
 
@@ -150,6 +157,102 @@ def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(possible("x", "y")).select("a", "b")
 
 
+def _meetings(keys: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame:
+    """Members of the band buckets that hold several components, dealt into meetings of two blocks.
+
+    Everyone outside a bucket's largest component (side 0) meets every member (side 1), so a large component never meets
+    itself, and a bucket's rows grow with its members times the blocks of those outside.
+    """
+    placed = keys.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    mixed = (placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")).where("parts > 1")
+             .select("key", F.col("main.part").alias("main"), F.expr(f"n div {BLOCK} + 1").alias("blocks"),
+                     F.expr(f"(n - main.n) div {BLOCK} + 1").alias("outer_blocks")))
+    prints = signed.select("doc_id", "n_shingles", F.array(*WORDS).alias("bits"), "bands")
+    members = placed.join(mixed, "key").withColumn("central", F.col("part") == F.col("main"))
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    outer = members.where("not central").select("*", F.lit(0).alias("side"), block("outer_blocks").alias("x"), every("blocks").alias("y"))
+    inner = members.select("*", F.lit(1).alias("side"), every("outer_blocks").alias("x"), block("blocks").alias("y"))
+    return (outer.unionByName(inner).withColumn("meet", F.xxhash64("key", "x", "y")).join(prints, "doc_id")
+            .select("meet", "side", "doc_id", "key", "part", "central", "n_shingles", "bits", "bands"))
+
+
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one meeting at a time, from rows in order of ``meet``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        meet = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(meet[1:] != meet[:-1]) + 1
+        for first, last in zip([0, *cuts], [*cuts, len(meet)]):
+            if held and last > first and held[0].column(0)[0].as_py() != meet[first]:
+                yield pa.concat_batches(held)
+                held = []
+            if last > first:
+                held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _likely_partners(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of side 0 with the rows of side 1 that may be similar to it and of another component, and the estimates.
+
+    A pair with several band keys in common is looked at in the bucket of its first one only.
+    """
+    side, doc, key, part, central, size = (rows.column(i).to_numpy(zero_copy_only=False) for i in range(1, 7))
+    bits, bands = (rows.column(i).flatten().to_numpy().reshape(len(doc), -1) for i in (7, 8))
+    bits, inner = bits.view(np.uint64), np.flatnonzero(side == 1)
+    for x in np.flatnonzero(side == 0):
+        y = inner[(part[inner] != part[x]) & (central[inner] | (doc[inner] > doc[x]))]
+        y = y[np.minimum(size[y], size[x]) >= THRESHOLD * np.maximum(size[y], size[x])]
+        y = y[bands[x][(bands[y] == bands[x]).argmax(1)] == key[x]]
+        unequal = bits[y] ^ bits[x]
+        unequal |= unequal >> np.uint64(1)
+        unequal |= unequal >> np.uint64(2)
+        estimate = _corrected(np.bitwise_count(unequal & np.uint64(0x1111111111111111)).sum(1, np.int64))
+        likely = estimate >= THRESHOLD - DOUBT
+        if likely.any():
+            yield x, y[likely], estimate[likely]
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_meetings(batches):
+        found = [np.append(y, x) for x, y, _ in _likely_partners(rows)]
+        if found:
+            yield rows.take(pa.array(np.unique(np.concatenate(found))))
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between components, confirmed on full sets, and no more than it takes to join what belongs together."""
+    for rows in _whole_meetings(batches):
+        sets = [s for _, data, offsets in text_blocks(iter([rows])) for s in shingle_sets(data, offsets)]
+        doc, part = rows.column(2).to_pylist(), rows.column(4).to_pylist()
+        root = {p: p for p in part}
+
+        def top(p: int) -> int:
+            while root[p] != p:
+                root[p] = p = root[root[p]]
+            return p
+
+        links = []
+        for x, partners, estimates in _likely_partners(rows):
+            for y in partners[np.argsort(-estimates)].tolist():
+                a, b = top(part[x]), top(part[y])
+                if a != b and _similar(sets[x], sets[y]):
+                    root[a] = b
+                    links.append((doc[x], doc[y]))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+
+def _joining(meetings: DataFrame, docs: DataFrame) -> DataFrame:
+    """The links that join components whose members meet."""
+    in_order = lambda df: df.repartition("meet").sortWithinPartitions("meet")
+    likely = reliable_checkpoint(in_order(meetings).mapInArrow(_with_partners, MEMBER))
+    return in_order(likely.join(docs.select("doc_id", "text"), "doc_id").select(*likely.columns, "text")).mapInArrow(_joined, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; ``component_id`` is the smallest id it is linked with.
 
@@ -168,23 +271,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = reliable_checkpoint(confirmed(star, docs))
     found = connected_components(links)
 
-    # What the stars left apart: buckets that still hold several components.  Everyone outside a bucket's largest component
-    # meets the members of the others, so a large component never meets itself.
-    placed = keys.drop("a").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    mixed = (placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
-             .agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    bits = signed.select("doc_id", F.struct("n_shingles", *WORDS).alias("bits"))
-    open_ = reliable_checkpoint(placed.join(mixed, "key").join(bits, "doc_id"))
-    x, y = open_.where("part <> main").alias("x"), open_.alias("y")
-    once = (F.col("y.part") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & once
-                     & possible("x.bits", "y.bits"))
-              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-              .distinct().join(star, ["a", "b"], "left_anti"))
-    across = reliable_checkpoint(across)
+    across = reliable_checkpoint(_joining(_meetings(keys.drop("a"), found, signed), docs))
     if not across.isEmpty():
-        found = connected_components(links.union(reliable_checkpoint(confirmed(across, docs))))
+        found = connected_components(links.union(across))
 
     classes = classes.join(found, F.col("head") == F.col("id"), "left").select(
         *sets, F.coalesce("component", "head").alias("component_id"))

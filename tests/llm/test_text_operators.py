@@ -115,6 +115,22 @@ def test_near_duplicates(docs, texts):
     assert got == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_chains_of_near_duplicates(spark, monkeypatch):
+    """Texts that slide along a longer one: neighbours are similar, and the first and last have nothing in common."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(11)
+    rows = {}
+    ids = rng.sample(range(1000), 240)
+    for chain in range(3):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        for i in range(80):
+            rows[ids.pop()] = (chain, " ".join(words[4 * i:4 * i + 64]))
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in rows.items()], "doc_id long, text string")
+    first = {chain: min(i for i, (c, _) in rows.items() if c == chain) for chain in range(3)}
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert got == {i: first[chain] for i, (chain, _) in rows.items()}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

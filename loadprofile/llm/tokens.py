@@ -56,7 +56,12 @@ class MergeAutomaton:
         self.arcs = {label: i for label, i in self.ids.items() if len(label.removesuffix(self.ending) or label) == 1}
         for rank, merge in enumerate(model["merges"]):
             self._add_gadget(rank, *(merge.split(" ") if isinstance(merge, str) else merge))
-        self.longest = max(map(len, self.arcs))
+        # By the last three symbols of an arc's label: how long such labels get.
+        self.reach: dict[str, int] = {}
+        for label in self.arcs:
+            body = label.removesuffix(self.ending) or label
+            tail = label[-3 - len(label) + len(body):]
+            self.reach[tail] = max(self.reach.get(tail, 0), len(body))
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         steps = (rules["normalizer"] or {}).get("normalizers", []), (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -93,28 +98,26 @@ class MergeAutomaton:
         return self.table[step]
 
     def encode_word(self, word: str) -> list[int]:
-        """The ids of one pre-split word, already spelled in the vocabulary's symbols."""
-        arcs, table, n = self.arcs, self.table, len(word)
-        path, starts, dead = [], [], set()
-        start, end = 0, min(n, self.longest)
-        while start < n:
-            # Longest arc first.  There is one path only, so a position that led nowhere never has to be tried again.
-            while end > start:
-                arc = arcs.get(word[start:end] if end < n else word[start:] + self.ending)
-                if arc is not None and end not in dead:
-                    step = (path[-1], arc) if path else None
-                    if step is None or (table[step] if step in table else self._learn(step)):
+        """The ids of one pre-split word, already spelled in the vocabulary's symbols.
+
+        Each position has one state, the arc that ends there on the only path, so a word is read once from left to right.
+        """
+        arcs, table, reach, last = self.arcs, self.table, self.reach, len(word)
+        states, starts = [-1] * (last + 1), [0] * (last + 1)
+        for end in range(1, last + 1):
+            ending = "" if end < last else self.ending
+            for start in range(max(0, end - reach.get(word[max(0, end - 3):end] + ending, 2)), end):
+                arc = arcs.get(word[start:end] + ending)
+                if arc is not None:
+                    step = (states[start], arc)
+                    if start == 0 or (table[step] if step in table else self._learn(step)):
+                        states[end], starts[end] = arc, start
                         break
-                end -= 1
-            if end > start:
-                path.append(arc)
-                starts.append(start)
-                start, end = end, min(n, end + self.longest)
-            else:
-                dead.add(start)
-                path.pop()
-                start, end = starts.pop(), start - 1
-        return path
+        path = []
+        while last:
+            path.append(states[last])
+            last = starts[last]
+        return path[::-1]
 
     def split(self, piece: str) -> list[str]:
         """A piece's words in the vocabulary's symbols, as the tokenizer's own normalizer and splitter give them."""

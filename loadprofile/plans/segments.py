@@ -194,7 +194,8 @@ def _fit(x: str, y: str):
     ok = (F.count(F.lit(1)) > 1) & (vx > 0)
     slope = F.when(ok, F.covar_samp(x, y) / vx)
     intercept = F.when(ok, F.avg(y) - F.covar_samp(x, y) / vx * F.avg(x))
-    corr = F.when(ok & (vy > 0), F.corr(x, y))
+    # ``F.corr`` divides by zero, which fails, where y doesn't vary; this is worked out only where both do.
+    corr = F.when(ok & (vy > 0), F.covar_samp(x, y) / (F.sqrt(vx) * F.sqrt(vy)))
     return F.count(F.lit(1)), slope, intercept, corr
 
 

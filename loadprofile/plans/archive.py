@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadprofile.operators.lookups import bounded_broadcast
 from loadprofile.plans.staging import read_staged, stage
 from loadprofile.schemas import READINGS, SLOTS
 from loadprofile.session import run_folder
@@ -20,6 +21,9 @@ from loadprofile.sources.files import write_partitioned
 FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Distinct headers that are broadcast.
+MAX_HEADERS = 10_000
+REJECTED_FOLDERS = 64
 
 
 def fields(line: str) -> Column:
@@ -31,6 +35,16 @@ def fields(line: str) -> Column:
     return F.transform(every, lambda f: F.when(f != "", f))
 
 
+def with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines with what ``headers`` holds for their header, and their ``fields``.
+
+    Most lines share a few headers, so these are broadcast; joined by a shuffle, the lines of one header would meet in one task.
+    """
+    joined = lines.join(bounded_broadcast(headers, MAX_HEADERS), "header")
+    # Exploding an array of one keeps Spark from splitting the line again for every use of a field.
+    return joined.select("*", F.explode(F.array(fields("line"))).alias("fields"))
+
+
 def parsed(lines: DataFrame) -> DataFrame:
     """The lines with the readings' columns and the boolean ``accepted``.
 
@@ -43,19 +57,28 @@ def parsed(lines: DataFrame) -> DataFrame:
     headers = lines.select("header").distinct().withColumn("names", F.transform(fields("header"), F.lower))
     headers = headers.select("header", F.size("names").alias("width"), F.array(
         *[F.array_position("names", F.lit(n.lower())).cast("int") for n in names]).alias("places"))
-    split = lines.join(headers, "header").withColumn("fields", fields("line"))
     complete = (F.size("fields") == F.col("width")) & ~F.array_contains("places", 0)
-    split = split.withColumn("values", F.when(complete, F.transform("places", lambda p: F.get("fields", p - 1))))
+    values = F.when(complete, F.transform("places", lambda p: F.get("fields", p - 1)))
+    split = with_fields(lines, headers).select(*lines.columns, F.explode(F.array(values)).alias("values"))
     text = {n: F.get("values", F.lit(i)) for i, n in enumerate(names)}
     day = F.when(text["day"].rlike(DATE), F.try_to_date(text["day"], "yyyy-MM-dd"))
-    split = split.select(*lines.columns, "values", day.alias("day"))
     numbers = F.forall(F.slice("values", 3, len(SLOTS)), lambda v: v.isNull() | v.rlike(NUMBER))
-    accepted = F.col("values").isNotNull() & (text["day"].isNull() | F.col("day").isNotNull()) & numbers
+    accepted = F.col("values").isNotNull() & (text["day"].isNull() | day.isNotNull()) & numbers
     return split.select(
-        *lines.columns, F.coalesce(accepted, F.lit(False)).alias("accepted"), text["LCLid"].alias("LCLid"), "day",
+        *lines.columns, F.coalesce(accepted, F.lit(False)).alias("accepted"), text["LCLid"].alias("LCLid"), day.alias("day"),
         *[text[s].try_cast("double").alias(s) for s in SLOTS])
 
 
+def write_rejected(rejected: DataFrame, path: str, **how) -> None:
+    """Write rejected lines with their file's name, in a fixed number of folders however many files there are."""
+    write_partitioned(rejected.withColumn("bucket", rejected_bucket("file")), path, "bucket", **how)
+
+
+def rejected_bucket(file: str) -> Column:
+    """The folder of a file's rejected lines."""
+    return F.pmod(F.xxhash64(file), F.lit(REJECTED_FOLDERS))
+
+
 def stage_lines(lines: DataFrame, staged_path: str, rejected_path: str) -> None:
     """Write accepted lines as readings, one folder per day, and rejected lines as they came.
 
@@ -63,7 +86,7 @@ def stage_lines(lines: DataFrame, staged_path: str, rejected_path: str) -> None:
     """
     rows = parsed(lines)
     stage(rows.where("accepted"), staged_path)
-    write_partitioned(rows.where("NOT accepted").select(*lines.columns), rejected_path, "file", replace="table")
+    write_rejected(rows.where("NOT accepted").select(*lines.columns), rejected_path, replace="table")
 
 
 def stage_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprofile.plans.archive import parsed
+from loadprofile.plans.archive import REJECTED_FOLDERS, parsed, rejected_bucket, write_rejected
 from loadprofile.schemas import READINGS
 from loadprofile.session import reliable_checkpoint, run_folder
 from loadprofile.sources import tables
 from loadprofile.sources.files import committed, write_partitioned
 
-REJECTED_FOLDERS = 64
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for NULL
 LEDGER = "file string, digest string, accepted bigint, rejected bigint, feeds array<string>, run bigint"
 INTENT = "feed string, run bigint"
@@ -79,11 +78,11 @@ def stage_changes(lines: DataFrame, base: str) -> DataFrame:
     readings = parsed(lines.join(feeding, "file", "left_semi")).where("accepted").where(_day_name("day").isin(days))
     write_partitioned(readings.select(*READINGS.fieldNames()), f"{base}/staged", "day", covers=[f"day={d}" for d in days])
     # Rejected lines lie in a fixed number of folders; those of changed files, or of all after a stop, are written anew.
-    bucket = F.pmod(F.xxhash64("file"), F.lit(REJECTED_FOLDERS))
+    bucket = rejected_bucket("file")
     buckets = list(range(REJECTED_FOLDERS)) if not begun.isEmpty() else [r[0] for r in changed.select(bucket).distinct().collect()]
     unread = lines.join(present.where("rejected > 0"), "file", "left_semi").where(bucket.isin(buckets))
-    unread = parsed(unread).where("NOT accepted").select(*lines.columns, bucket.alias("bucket"))
-    write_partitioned(unread, f"{base}/rejected", "bucket", covers=[f"bucket={b}" for b in buckets])
+    unread = parsed(unread).where("NOT accepted").select(*lines.columns)
+    write_rejected(unread, f"{base}/rejected", covers=[f"bucket={b}" for b in buckets])
     present.write.parquet(f"{base}/ledger/run={run}")
     return _runs(spark, f"{base}/ledger", LEDGER).where(F.col("run") == run)
 

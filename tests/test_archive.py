@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from loadprofile.plans.archive import inferred_types, stage_lines
+from loadprofile.plans.archive import REJECTED_FOLDERS, inferred_types, parsed, stage_lines
 from loadprofile.plans.changed_files import NO_DAY, ledger_report, stage_changes
 from loadprofile.plans.staging import read_staged
 from loadprofile.schemas import RAW_LINES, SLOTS
@@ -84,3 +84,14 @@ def test_only_days_of_changed_files_are_rewritten(spark, scratch):
     del archive["c"]
     assert run({"2023-04-04", NO_DAY}, "withdrawn").keys() == {"a", "b"}
     run(set(), "unchanged")
+
+
+def test_many_files_share_headers_and_folders(spark, scratch):
+    # Made-up lines, each cut off and in a file of its own.
+    lines = spark.createDataFrame([(f"{i}.csv", HEADER, "cut off") for i in range(200)], RAW_LINES)
+    stage_lines(lines, f"{scratch}/staged", f"{scratch}/rejected")
+    assert len([d for d in os.listdir(f"{scratch}/rejected") if "=" in d]) <= REJECTED_FOLDERS
+    assert spark.read.parquet(f"{scratch}/rejected").select("file").distinct().count() == 200
+    plan = parsed(lines).where("accepted")._jdf.queryExecution().optimizedPlan().toString()
+    # One look at the header and one at the line, whatever the number of columns.
+    assert plan.count("regexp_extract_all") == 2 and "strategy=broadcast" in plan

@@ -99,7 +99,7 @@ def stage_archive(spark: SparkSession, root: str) -> DataFrame:
 def csv_values(lines: DataFrame) -> DataFrame:
     """(column_name, value): every field of every line that has as many fields as its header; names in lower case."""
     headers = lines.select("header").distinct().select("header", F.transform(fields("header"), F.lower).alias("names"))
-    split = lines.join(headers, "header").select("names", fields("line").alias("fields")).where(F.size("names") == F.size("fields"))
+    split = with_fields(lines, headers).where(F.size("names") == F.size("fields"))
     return split.select(F.explode(F.arrays_zip("names", "fields")).alias("f")).select(
         F.col("f.names").alias("column_name"), F.col("f.fields").alias("value"))
 
@@ -117,11 +117,12 @@ def value_type(value: str) -> Column:
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per column and type of value: how many values, the first in byte order, and the type that fits the whole column.
 
-    Counts and examples merge across tasks, so every value takes part and next to nothing is shuffled.  A value that widens
-    its column is named by the row of its type.
+    Equal values are counted first, in a hash table.  Grouping all of them for the first text at once would sort them, as Spark
+    keeps no texts in that table.  A value that widens its column is named by the row of its type.
     """
-    kinds = csv_values(lines).groupBy("column_name", value_type("value").alias("value_type")).agg(
-        F.count("*").alias("values"), F.min("value").alias("example"))
+    distinct = csv_values(lines).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    kinds = distinct.groupBy("column_name", value_type("value").alias("value_type")).agg(
+        F.sum("n").alias("values"), F.min("value").alias("example"))
     found = F.array_sort(F.collect_set(F.when(F.col("value_type") != "empty", F.col("value_type"))).over(Window.partitionBy("column_name")))
     narrowest = (F.when(F.size("found") == 1, F.col("found")[0])
                  .when(F.col("found") == F.array(F.lit("bigint"), F.lit("double")), "double").otherwise("string"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 
 from loadprofile.plans.archive import REJECTED_FOLDERS, inferred_types, parsed, stage_lines
@@ -95,3 +96,9 @@ def test_many_files_share_headers_and_folders(spark, scratch):
     plan = parsed(lines).where("accepted")._jdf.queryExecution().optimizedPlan().toString()
     # One look at the header and one at the line, whatever the number of columns.
     assert plan.count("regexp_extract_all") == 2 and "strategy=broadcast" in plan
+
+
+def test_values_are_counted_without_sorting_them_all(spark):
+    lines = spark.createDataFrame([("f", "id,t", "1,a")], RAW_LINES)
+    plan = inferred_types(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[column_name#\d+, value#\d+\]", plan.replace("Object", ""))

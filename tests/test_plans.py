@@ -49,3 +49,9 @@ def test_column_pruning_reaches_the_scan(spark, sf001):
     text = _formatted(quality.households_without_readings(spark, sf001))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("hh_0" not in s for s in schemas)
+
+
+def test_previous_days_are_shuffled_once(spark, sf001):
+    # Removing repeats and averaging versions share one shuffle; the join of these small tables is a broadcast.
+    plan = enrich.readings_with_previous_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

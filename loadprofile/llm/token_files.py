@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,23 +29,23 @@ from loadprofile.session import run_folder
 LONGEST_CODE = 20
 STRETCH = 256  # tokens between two stored bit offsets
 BLOCK_TOKENS = 400_000
-MAX_PIECES = 300_000  # whose ids a worker keeps
+MAX_PIECES, MAX_PIECE_BYTES = 2_000_000, 32 << 20  # whose ids a worker keeps
 
 # Kinds of bytes: letters, digits, other visible ASCII signs, the space, and other ASCII white space; 0 for the rest.
 LETTER, DIGIT, SIGN, SPACE, BREAK = range(1, 6)
-KINDS = np.array([0 if b > 126 else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else SIGN if b > 32
-                  else SPACE if b == 32 else BREAK if 9 <= b <= 13 else 0 for b in range(256)], np.uint8)
+KINDS = bytes(0 if b > 126 else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else SIGN if b > 32
+              else SPACE if b == 32 else BREAK if 9 <= b <= 13 else 0 for b in range(256))
 
 
-def _cuts() -> np.ndarray:
-    """Whether a text can be cut before a byte, by the kinds of the byte before it, of itself, and of the next."""
+def _cuts() -> bytes:
+    """Whether a text can be cut before a byte, by the kinds of the byte before it, of itself, and of the next, as one number."""
     cut = np.zeros((6, 6, 6), bool)
     visible = slice(LETTER, SIGN + 1)
     # The last of several blanks before a word is parted from the others.
     cut[visible, SPACE:], cut[:, SPACE:, visible] = True, True
     cut[BREAK, visible] = True
     cut[LETTER, DIGIT:SIGN + 1] = cut[DIGIT, LETTER] = cut[DIGIT, SIGN] = True
-    return cut
+    return cut.tobytes().ljust(256, b"\0")
 
 
 CUTS = _cuts()
@@ -55,7 +56,7 @@ class Encoder:
 
     Its splitter parts letters, digits, signs and white space, but joins one space to what follows it and an apostrophe to
     some letters.  So a text can be cut at most changes between these kinds without changing any id.  Only ASCII
-    characters count; next to others, nothing is cut.  Tokenizers that split or change texts in other ways get them whole.
+    characters and the letters from À to ÿ count; next to others, nothing is cut.  Tokenizers that split or change texts in other ways get them whole.
     """
 
     def __init__(self, definition: str):
@@ -64,18 +65,27 @@ class Encoder:
         splitter = rules["pre_tokenizer"] or {}
         self.cuts = (rules["normalizer"] is None and rules["post_processor"] is None and splitter.get("type") == "ByteLevel"
                      and splitter["use_regex"] and not splitter["add_prefix_space"]
-                     and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"]))
+                     and not any(t["content"].split() != [t["content"]] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"]))
         self.special = [t["content"].encode() for t in rules["added_tokens"]]
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_binary())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The ids of each text in ``data``, as little-endian unsigned 32-bit integers."""
-        kind = KINDS[data]
-        ahead, behind = np.append(kind[1:], 0), np.append(np.uint8(0), kind[:-1])
-        some = offsets[1:] > offsets[:-1]
+        raw, some = data.tobytes(), offsets[1:] > offsets[:-1]
+        kind = np.frombuffer(bytearray(raw.translate(KINDS)), np.uint8)
+        accented = np.flatnonzero(data == 0xC3)  # starts U+00C0 to U+00FF: letters, but for two signs
+        accented = accented[(data[accented + 1] != 0x97) & (data[accented + 1] != 0xB7)]
+        kind[accented] = kind[accented + 1] = LETTER
+        around = 6 * kind
+        around[1:] += 36 * kind[:-1]
+        ahead = np.zeros_like(kind)
+        ahead[:-1] = kind[1:]
         ahead[offsets[1:][some] - 1] = 0
-        start = CUTS[behind, kind, ahead] if self.cuts else np.zeros(len(data), bool)
-        raw = data.tobytes()
+        start = np.frombuffer(bytearray((around + ahead).tobytes().translate(CUTS)), bool) if self.cuts else np.zeros(len(data), bool)
         for name in self.special:  # what surrounds a special token is split as if the text ended there, so such texts stay whole
             at = raw.find(name)
             while at >= 0:
@@ -85,27 +95,27 @@ class Encoder:
         start[offsets[:-1][some]] = True
         starts = np.flatnonzero(start)
         places = np.append(starts, len(data)).astype(np.int64)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
-        ids = self._encoded(pieces.dictionary.to_pylist())
-        pool, sizes = np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
-        codes = pieces.indices.to_numpy()
-        counts = sizes[codes]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(raw)]).dictionary_encode()
+        known = self._learnt(pieces.dictionary)[pieces.indices.to_numpy()]
+        counts = self.sizes[known]
         total = np.concatenate([[0], np.cumsum(counts)])
-        every = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - total[:-1], counts) + np.arange(total[-1])].tobytes()
+        every = self.ids[np.repeat((np.cumsum(self.sizes) - self.sizes)[known] - total[:-1], counts) + np.arange(total[-1])].tobytes()
         at = 4 * total[np.searchsorted(starts, offsets)]
         return [every[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
-    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
-        ids = list(map(self.known.get, pieces))
-        new = [i for i, known in enumerate(ids) if known is None]
-        encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in new], add_special_tokens=False)
-        for i, encoding in zip(new, encoded):
-            ids[i] = array("I", encoding.ids).tobytes()
-            if len(pieces[i]) <= 40:
-                self.known[pieces[i]] = ids[i]
-        return ids
+    def _learnt(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of these distinct pieces stands among the known ones; new ones are encoded and added."""
+        if len(self.known) > MAX_PIECES or self.known.nbytes > MAX_PIECE_BYTES:
+            self._forget()
+        places = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known) + np.arange(len(new))
+        fresh = pieces.take(pa.array(new))
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in fresh.to_pylist()], add_special_tokens=False)]
+        self.known = pa.concat_arrays([self.known, fresh])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, encoded), np.int64))
+        return places
 
 
 @lru_cache(maxsize=2)
@@ -180,7 +190,7 @@ def _blocks(definition, end_id: int):
                 "part": part, "number": number, "doc_ids": names, "sizes": [len(t) // 4 for t in texts], "ids": b"".join(texts)}], schema)
 
         end = end_id.to_bytes(4, "little")
-        for batch, data, offsets in text_blocks(batches, 4 << 20):  # larger blocks repeat more pieces
+        for batch, data, offsets in text_blocks(batches, 8 << 20):  # larger blocks repeat more pieces
             for name, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(data, offsets)):
                 names.append(name)
                 texts.append(ids + end)

@@ -211,6 +211,13 @@ def test_pieces_encode_as_whole_texts_do():
         assert np.frombuffer(ids, "<u4").tolist() == encoding.ids, repr(text)
 
 
+def test_words_with_accents_are_pieces_of_their_own():
+    encoder = token_files.Encoder(open(token_files.byte_tokenizer(), encoding="utf-8").read())
+    text = ("été à même " * 50 + "3×é").encode()
+    encoder.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert {"été", " été", " à", " même"} <= {p.decode() for p in encoder.known.to_pylist()}
+
+
 def test_token_files_hold_long_runs_of_blanks(spark, scratch):
     long = {1: "a" + " " * 2_000_000 + "b", 2: "a" + "\n" * 2_000_000 + "b"}
     token_files.write_token_files(spark.createDataFrame(list(long.items()), "doc_id long, text string"), f"{scratch}/t", token_files.byte_tokenizer(), end_id=2)

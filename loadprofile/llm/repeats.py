@@ -162,11 +162,10 @@ class RunIndex:
         self.starts = np.flatnonzero(changes | np.concatenate([[True], before[1:] != before[:-1]]))
         char, length = before[self.starts], np.diff(np.append(self.starts, n))
         # The rows of all positions that follow one symbol keep their order when that symbol is put in front.
-        by_char = np.argsort(char, kind="stable")
+        by_char = np.argsort(char.astype(np.uint16) if m < 65_000 else char, kind="stable")  # short numbers sort much faster
         self.target = np.empty(len(char), np.int64)
         self.target[by_char] = np.cumsum(length[by_char]) - length[by_char]
-        text = np.searchsorted(self.ends, order)
-        samples = np.minimum.reduceat(owners[text], self.starts)
+        samples = np.minimum.reduceat(np.repeat(owners, sizes + 1)[order], self.starts)
         group = np.cumsum(changes[self.starts]) - 1
         self.earliest = np.minimum.reduceat(samples, np.flatnonzero(changes[self.starts]))[group]
         self.sizes = sizes
@@ -207,32 +206,32 @@ class RunIndex:
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, start, end) of bytes that an earlier document has; gets whole partitions of stretches."""
-    held = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            at = 0
-            for doc, start, windows, anchor in zip(row["doc_ids"], row["starts"], row["windows"], row["anchors"]):
-                held.append((anchor, row["text"][at:at + windows + WINDOW - 1], doc, start))
-                at += windows + WINDOW - 1
-    held.sort()  # copies of a stretch stand together, the earliest document first
-    first = 0
-    while first < len(held):
-        texts, owners, places, copies, size, i = [], [], [], [], 0, first
-        while i < len(held) and (size < INDEX_BYTES or held[i][0] == held[i - 1][0]):
-            anchor, text, doc, start = held[i]
-            if i == first or text != held[i - 1][1] or anchor != held[i - 1][0]:
-                texts.append(text)
-                owners.append(doc)
-                size += len(text)
-            if doc == owners[-1]:
-                places.append((len(texts) - 1, start))
-            else:
-                copies.append((doc, start, start + len(text)))
-            i += 1
-        first = i
-        found = _found(RunIndex(texts, np.array(owners)), np.array(owners), np.array(places))
-        for part in (found, np.array(copies, np.int64).reshape(-1, 3).T):
+    places, texts = [], []
+    for batch in filter(len, batches):
+        places.append(np.stack([batch.column(i).flatten().to_numpy() for i in (1, 2, 3, 4)]))
+        ends = np.concatenate([[0], np.cumsum(places[-1][2] + WINDOW - 1)])
+        data = pa.py_buffer(b"".join(batch.column(5).to_pylist()))
+        texts.append(pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data]))
+    if not texts:
+        return
+    (doc, start, windows, anchor), texts = np.concatenate(places, 1), pa.chunked_array(texts).dictionary_encode().combine_chunks()
+    code = texts.indices.to_numpy()
+    order = np.lexsort((start, doc, code, anchor))  # copies of a stretch stand together, the earliest document first
+    doc, start, length, anchor, code = doc[order], start[order], windows[order] + WINDOW - 1, anchor[order], code[order]
+    new = _groups(code)
+    number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(code))))
+    owners, size = doc[new], np.append(0, np.cumsum(length[new]))
+    first, bounds = 0, np.append(_groups(anchor[new])[1:], len(new))  # an index holds all stretches of its anchors
+    while first < len(new):
+        last = bounds[min(np.searchsorted(size[bounds], size[first] + INDEX_BYTES), len(bounds) - 1)]
+        rows = slice(new[first], new[last] if last < len(new) else len(code))
+        own = doc[rows] == owners[number[rows]]
+        index = RunIndex(texts.dictionary.take(pa.array(code[new[first:last]])).to_pylist(), owners[first:last])
+        found = _found(index, owners[first:last], np.stack([number[rows] - first, start[rows]], 1)[own])
+        copies = np.stack([doc[rows], start[rows], start[rows] + length[rows]])[:, ~own]
+        for part in (found, copies):
             yield pa.RecordBatch.from_arrays(list(map(pa.array, part)), ["doc_id", "start", "end"])
+        first = last
 
 
 def _found(index: RunIndex, owners: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -33,6 +33,8 @@ WORDS = [f"bits{i}" for i in range(MINIMA * BITS // 64)]
 # The estimate's standard error at the threshold is 0.021; a pair is ruled out only four of them below.
 DOUBT = 0.084
 BLOCK = 128  # documents that are compared with another block's at a time
+# The same within a band bucket.  Signatures are small, and every further block sends each member once more.
+MEETING_BLOCK = 1024
 MEMBER = ("meet long, side int, doc_id long, key long, part long, central boolean, n_shingles long, bits array<long>, "
           "bands array<long>")
 
@@ -167,8 +169,8 @@ def _meetings(keys: DataFrame, found: DataFrame, signed: DataFrame) -> DataFrame
         "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = (placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
              .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")).where("parts > 1")
-             .select("key", F.col("main.part").alias("main"), F.expr(f"n div {BLOCK} + 1").alias("blocks"),
-                     F.expr(f"(n - main.n) div {BLOCK} + 1").alias("outer_blocks")))
+             .select("key", F.col("main.part").alias("main"), F.expr(f"n div {MEETING_BLOCK} + 1").alias("blocks"),
+                     F.expr(f"(n - main.n) div {MEETING_BLOCK} + 1").alias("outer_blocks")))
     prints = signed.select("doc_id", "n_shingles", F.array(*WORDS).alias("bits"), "bands")
     members = placed.join(mixed, "key").withColumn("central", F.col("part") == F.col("main"))
     block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))

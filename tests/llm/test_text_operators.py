@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadprofile.llm import hosts, leakage, lines, near_duplicates, quality, repeats, shards, token_files, tokens, transcripts
@@ -118,6 +119,7 @@ def test_near_duplicates(docs, texts):
 def test_chains_of_near_duplicates(spark, monkeypatch):
     """Texts that slide along a longer one: neighbours are similar, and the first and last have nothing in common."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "MEETING_BLOCK", 8)
     rng = random.Random(11)
     rows = {}
     ids = rng.sample(range(1000), 240)
@@ -131,6 +133,15 @@ def test_chains_of_near_duplicates(spark, monkeypatch):
     assert got == {i: first[chain] for i, (chain, _) in rows.items()}
 
 
+def test_members_of_a_large_bucket_are_sent_once(spark):
+    """Half of a bucket belongs together and the rest are on their own; only these meet everyone."""
+    keys = spark.range(600).select(F.col("id").alias("doc_id"), F.lit(1).cast("long").alias("key"))
+    found = keys.where("doc_id < 300").select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("component"))
+    zero = F.lit(0).cast("long")
+    signed = keys.select("doc_id", zero.alias("n_shingles"), F.array(zero).alias("bands"), *[zero.alias(w) for w in near_duplicates.WORDS])
+    assert near_duplicates._meetings(keys, found, signed).count() == 300 + 600
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

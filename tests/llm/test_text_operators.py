@@ -169,6 +169,13 @@ def test_lines_within_one_word(docs, texts):
     assert lines.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_few_other_texts_are_looked_at_again(spark):
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    wanted = docs.where("doc_id % 10 = 0")
+    found = {r.doc_id for r in lines._perhaps_among(docs, wanted).collect()}
+    assert found >= set(range(0, 20_000, 10)) and len(found) < 3_500
+
+
 def test_short_lines_go_when_repeated_exactly(spark, scratch):
     long = "one two three four five six seven eight"
     rows = [(1, f"All rights reserved.\n\n{long}"), (2, "News\nall  rights reserved.\n \nNo rights reserved."), (3, f"{long} nine\nNews\nmore"), (4, "News"), (5, " ")]

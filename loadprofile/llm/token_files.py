@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadprofile.llm.common import documents, text_blocks
+from loadprofile.operators.lookups import bounded_broadcast
 from loadprofile.session import run_folder
 
 LONGEST_CODE = 20
@@ -249,14 +250,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         code = Code(table.value)
         for batch in batches:
             for i in range(batch.num_rows):
-                bits, offsets = code.encode(np.frombuffer(batch.column(2)[i].as_buffer(), "<u4"))
+                bits, offsets = code.encode(np.frombuffer(batch.column(4)[i].as_buffer(), "<u4"))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), pa.array([bits], pa.binary()), pa.array([offsets.tolist()], pa.list_(pa.int64()))],
-                    ["part", "number", "bits", "offsets"])
+                    [*[c.slice(i, 1) for c in batch.columns[:4]], pa.array([bits], pa.binary()), pa.array([offsets.tolist()], pa.list_(pa.int64()))],
+                    ["part", "number", "doc_ids", "sizes", "bits", "offsets"])
 
-    coded = plain.select("part", "number", "ids").mapInArrow(encode, "part long, number long, bits binary, offsets array<long>")
-    (coded.join(starts.join(plain.select("part", "number", "doc_ids", "sizes"), ["part", "number"]), ["part", "number"])
-     .write.parquet(f"{path}/blocks"))
+    coded = plain.select("part", "number", "doc_ids", "sizes", "ids").mapInArrow(
+        encode, "part long, number long, doc_ids array<long>, sizes array<long>, bits binary, offsets array<long>")
+    # Blocks are large and few, so their starts go to them, and no bits are shuffled.
+    coded.join(bounded_broadcast(starts), ["part", "number"]).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -157,3 +157,13 @@ def test_partitions_outside_the_write_stay(spark, scratch):
     assert sorted(r.v for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3]
     files.write_partitioned(rows(1), f"{scratch}/t", "day", covers=["day=1", "day=3"])
     assert sorted(r.v for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2]
+
+
+def test_a_new_table_is_listed_once(spark, scratch, monkeypatch):
+    listed, real = [], files._data_files
+    monkeypatch.setattr(files, "_data_files", lambda *how: listed.append(how) or real(*how))
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    files.write_partitioned(df, f"{scratch}/listed", "part", replace="table")
+    assert len(listed) == 1
+    files.write_partitioned(df.where("n = 1"), f"{scratch}/listed", "part", replace="table")
+    assert len(listed) == 3 and spark.read.parquet(f"{scratch}/listed").count() == 1

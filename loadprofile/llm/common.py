@@ -6,10 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadprofile.session import run_folder
+from loadprofile.session import reliable_checkpoint, run_folder
 
+# Bits for each id in the bitmap that tells which texts to look at again, and the most bits in all (8 MB).
+BITS_PER_ID, MOST_BITS = 32, 1 << 26
 BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])  # by byte: is it ASCII white space
 
 
@@ -54,3 +57,29 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _bitmap(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, Column]:
+    """A small table to broadcast, and the condition on which ``docs`` match it: all whose id is in ``ids``, and a few others.
+
+    Ids set bits of a bitmap by their hash.  It stays small, so it goes to every task; with very many ids more others match.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(min(BITS_PER_ID * ids.count() + 1, MOST_BITS)))
+    part, bit = F.bitmap_bucket_number(spot), F.bitmap_bit_position(spot)
+    place, bits = spare_name(docs, "part"), spare_name(docs, "bitmap")
+    bitmaps = ids.groupBy(part.alias(place)).agg(F.bitmap_construct_agg(bit).alias(bits))
+    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.broadcast(bitmaps), (part == F.col(place)) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+
+
+def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, and a few others, found without shuffling their texts."""
+    return docs.join(*_bitmap(docs, ids), "left_semi")
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``ids``; only the texts of those that may be in it are shuffled."""
+    ids = reliable_checkpoint(ids.select("doc_id"))
+    bitmap = _bitmap(docs, ids)
+    doubtful = docs.join(*bitmap, "left_semi").join(ids, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(*bitmap, "left_anti").unionAll(doubtful)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprofile.llm.common import documents
+from loadprofile.llm.common import documents, without
 from loadprofile.session import reliable_checkpoint
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
@@ -105,7 +105,7 @@ def leakage(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with the columns they came with."""
-    return docs.join(reliable_checkpoint(hits(docs, items).select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, hits(docs, items))
 
 
 def leakage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprofile.llm.common import documents, saved, spare_name, text_blocks
+from loadprofile.llm.common import perhaps_among as _perhaps_among
 from loadprofile.llm.hashing import STEP, UNSTEP, mix, powers, running_sums, word_hashes
 from loadprofile.session import reliable_checkpoint
 
 # Shorter lines go only if an earlier one has all the same words: one word makes too much of them.
 MIN_WORDS = 8
-# Bits for each id in the bitmap that tells which texts to look at again, and the most bits in all (8 MB).
-BITS_PER_ID, MOST_BITS = 32, 1 << 26
 
 
 class _Lines:
@@ -107,18 +106,6 @@ def _vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(place), _signed(keys)], ["doc_id", "at", "n", "place", "key"])
 
 
-def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, and a few others, found without shuffling their texts.
-
-    Ids set bits of a bitmap by their hash.  It stays small, so it goes to every task; with very many ids more others come through.
-    """
-    spot = F.pmod(F.xxhash64("doc_id"), F.lit(min(BITS_PER_ID * ids.count() + 1, MOST_BITS)))
-    part, bit = F.bitmap_bucket_number(spot), F.bitmap_bit_position(spot)
-    bitmaps = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return docs.join(F.broadcast(bitmaps), (part == F.col("part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
-
-
 def kept_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, at): the lines with a word that stay, by document and line number from 0.
 

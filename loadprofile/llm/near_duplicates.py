@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprofile.llm.common import documents, saved, text_blocks
+from loadprofile.llm.common import documents, perhaps_among, saved, text_blocks, without
 from loadprofile.llm.components import connected_components
 from loadprofile.llm.hashing import STEP, mix, powers, word_hashes
 from loadprofile.session import reliable_checkpoint
@@ -147,8 +147,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
     pairs = pairs.select("a", "b", (block("a") * blocks + block("b")).alias("meet"))
     wanted = pairs.select("meet", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The texts are shuffled once, whatever their number.
-    texts = (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
+    # Only texts that have a partner are shuffled, and once, whatever their number.
+    texts = (perhaps_among(docs.select("doc_id", "text"), wanted.select("doc_id").distinct()).join(wanted.hint("merge"), "doc_id")
              .groupBy("meet").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts")))
     return (pairs.groupBy("meet").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).join(texts, "meet")
             .select("pairs", "texts").mapInArrow(_compare, "a long, b long"))
@@ -252,7 +252,8 @@ def _joining(meetings: DataFrame, docs: DataFrame) -> DataFrame:
     """The links that join components whose members meet."""
     in_order = lambda df: df.repartition("meet").sortWithinPartitions("meet")
     likely = reliable_checkpoint(in_order(meetings).mapInArrow(_with_partners, MEMBER))
-    return in_order(likely.join(docs.select("doc_id", "text"), "doc_id").select(*likely.columns, "text")).mapInArrow(_joined, "a long, b long")
+    texts = perhaps_among(docs.select("doc_id", "text"), likely.select("doc_id").distinct())
+    return in_order(likely.join(texts, "doc_id").select(*likely.columns, "text")).mapInArrow(_joined, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -286,7 +287,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates of smaller id, with the columns they came with."""
     copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(reliable_checkpoint(copies), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, copies)
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

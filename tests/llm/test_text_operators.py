@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadprofile.llm import hosts, leakage, lines, near_duplicates, quality, repeats, shards, token_files, tokens, transcripts
+from loadprofile.llm import common, hosts, leakage, lines, near_duplicates, quality, repeats, shards, token_files, tokens, transcripts
 from loadprofile.llm.components import connected_components
 
 os.environ["PYTHONPATH"] = os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")])
@@ -176,6 +176,27 @@ def test_few_other_texts_are_looked_at_again(spark):
     assert found >= set(range(0, 20_000, 10)) and len(found) < 3_500
 
 
+def test_only_texts_that_may_go_are_shuffled(spark, monkeypatch):
+    """With one bit for each id, others come through the bitmap too; they stay, as do columns named like the bitmap's."""
+    monkeypatch.setattr(common, "BITS_PER_ID", 1)
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit(1).alias("part"))
+    left = common.without(docs, docs.where("doc_id % 10 = 0"))
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == [i for i in range(2_000) if i % 10]
+    assert len(common.perhaps_among(docs, docs.where("doc_id = 7")).collect()) < 2_000
+
+
+def test_partners_are_found_without_shuffling_other_texts(spark, monkeypatch):
+    """Of 300 different texts, one has a copy with a word more; no others are compared or moved."""
+    met = []
+    real = near_duplicates.perhaps_among
+    monkeypatch.setattr(near_duplicates, "perhaps_among", lambda docs, ids: met.append(real(docs, ids)) or met[-1])
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[5] + " more")], "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicates.one_of_each(docs).collect()} == set(range(300))
+    assert met and all(m.count() < 30 for m in met)
+
+
 def test_short_lines_go_when_repeated_exactly(spark, scratch):
     long = "one two three four five six seven eight"
     rows = [(1, f"All rights reserved.\n\n{long}"), (2, "News\nall  rights reserved.\n \nNo rights reserved."), (3, f"{long} nine\nNews\nmore"), (4, "News"), (5, " ")]

@@ -60,13 +60,16 @@ def parsed(lines: DataFrame) -> DataFrame:
     complete = (F.size("fields") == F.col("width")) & ~F.array_contains("places", 0)
     values = F.when(complete, F.transform("places", lambda p: F.get("fields", p - 1)))
     split = with_fields(lines, headers).select(*lines.columns, F.explode(F.array(values)).alias("values"))
+    # Cast as one array: the code for 48 single casts is too long for the JVM to compile, and runs several times slower.
+    slots = F.slice("values", 3, len(SLOTS)).try_cast("array<double>")
+    split = split.select("*", F.explode(F.array(slots)).alias("slots"))
     text = {n: F.get("values", F.lit(i)) for i, n in enumerate(names)}
     day = F.when(text["day"].rlike(DATE), F.try_to_date(text["day"], "yyyy-MM-dd"))
     numbers = F.forall(F.slice("values", 3, len(SLOTS)), lambda v: v.isNull() | v.rlike(NUMBER))
     accepted = F.col("values").isNotNull() & (text["day"].isNull() | day.isNotNull()) & numbers
     return split.select(
         *lines.columns, F.coalesce(accepted, F.lit(False)).alias("accepted"), text["LCLid"].alias("LCLid"), day.alias("day"),
-        *[text[s].try_cast("double").alias(s) for s in SLOTS])
+        *[F.get("slots", F.lit(i)).alias(s) for i, s in enumerate(SLOTS)])
 
 
 def write_rejected(rejected: DataFrame, path: str, **how) -> None:

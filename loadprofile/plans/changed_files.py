@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadprofile.operators.lookups import bounded_broadcast
 from loadprofile.plans.archive import REJECTED_FOLDERS, parsed, rejected_bucket, write_rejected
 from loadprofile.schemas import READINGS
 from loadprofile.session import reliable_checkpoint, run_folder
@@ -42,6 +43,19 @@ def _digests(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file").agg(F.concat_ws(" ", F.count("*"), total("header", "line"), total("line", "header", F.lit(1))).alias("digest"))
 
 
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the given files, read where they lie: a shuffle would send every line, and those of a large file to one task."""
+    return lines.join(bounded_broadcast(files.select("file")), "file", "left_semi")
+
+
+def _saved_rows(lines: DataFrame) -> DataFrame:
+    """``parsed`` lines, written and read back, as parsing is most of a run's work; only rejected ones keep their text."""
+    spark, path = lines.sparkSession, run_folder(lines.sparkSession, "parsed-lines")
+    rows = parsed(lines)
+    rows.withColumns({c: F.when(~F.col("accepted"), F.col(c)) for c in ("header", "line")}).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage_changes(lines: DataFrame, base: str) -> DataFrame:
     """Bring the staged table under ``base`` up to date with ``lines``, the archive's whole present content; returns the ledger.
 
@@ -60,9 +74,10 @@ def stage_changes(lines: DataFrame, base: str) -> DataFrame:
     if changed.isEmpty() and begun.isEmpty():
         return ledger
     # Only changed files are read to see what they feed; of the others, the ledger knows.
-    rows = parsed(lines.join(changed.select("file"), "file", "left_semi")).select("file", "accepted", _day_name("day").alias("feed"))
+    rows = _saved_rows(_of_files(lines, changed))
+    feed = F.when(F.col("accepted"), _day_name("day"))
     fresh = rows.groupBy("file").agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"),
-                                     F.array_sort(F.collect_set(F.when(F.col("accepted"), F.col("feed")))).alias("feeds"))
+                                     F.array_sort(F.collect_set(feed)).alias("feeds"))
     fresh = fresh.join(changed.select("file", "digest"), "file").select("file", "digest", "accepted", "rejected", "feeds")
     kept = ledger.join(changed.select("file"), "file", "left_anti").select(fresh.columns)
     present = reliable_checkpoint(kept.unionByName(fresh))
@@ -74,14 +89,14 @@ def stage_changes(lines: DataFrame, base: str) -> DataFrame:
     spark.createDataFrame([(None,), *[(d,) for d in days]], "feed string").write.parquet(f"{base}/intents/run={run}")
 
     # A day may be fed by unchanged files too.
-    feeding = present.where(F.arrays_overlap("feeds", F.array(*map(F.lit, days)).cast("array<string>")))
-    readings = parsed(lines.join(feeding, "file", "left_semi")).where("accepted").where(_day_name("day").isin(days))
+    feeding = kept.where(F.arrays_overlap("feeds", F.array(*map(F.lit, days)).cast("array<string>")))
+    readings = rows.unionByName(parsed(_of_files(lines, feeding))).where("accepted").where(_day_name("day").isin(days))
     write_partitioned(readings.select(*READINGS.fieldNames()), f"{base}/staged", "day", covers=[f"day={d}" for d in days])
     # Rejected lines lie in a fixed number of folders; those of changed files, or of all after a stop, are written anew.
     bucket = rejected_bucket("file")
     buckets = list(range(REJECTED_FOLDERS)) if not begun.isEmpty() else [r[0] for r in changed.select(bucket).distinct().collect()]
-    unread = lines.join(present.where("rejected > 0"), "file", "left_semi").where(bucket.isin(buckets))
-    unread = parsed(unread).where("NOT accepted").select(*lines.columns)
+    unread = parsed(_of_files(lines, kept.where("rejected > 0").where(bucket.isin(buckets))))
+    unread = rows.unionByName(unread).where("NOT accepted").select(*lines.columns)
     write_rejected(unread, f"{base}/rejected", covers=[f"bucket={b}" for b in buckets])
     present.write.parquet(f"{base}/ledger/run={run}")
     return _runs(spark, f"{base}/ledger", LEDGER).where(F.col("run") == run)

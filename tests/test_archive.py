@@ -6,6 +6,7 @@ import os
 import re
 from datetime import date
 
+from loadprofile.plans import changed_files
 from loadprofile.plans.archive import REJECTED_FOLDERS, inferred_types, parsed, stage_lines
 from loadprofile.plans.changed_files import NO_DAY, ledger_report, stage_changes
 from loadprofile.plans.staging import read_staged
@@ -87,6 +88,17 @@ def test_only_days_of_changed_files_are_rewritten(spark, scratch):
     run(set(), "unchanged")
 
 
+def test_changed_lines_are_parsed_once(spark, scratch, monkeypatch):
+    # Made-up lines, one of them cut off.
+    lines = spark.createDataFrame([("a", HEADER, _line()), ("a", HEADER, "cut off"), ("b", HEADER, _line())], RAW_LINES)
+    seen = []
+    monkeypatch.setattr(changed_files, "parsed", lambda some: seen.append(some) or parsed(some))
+    stage_changes(lines, f"{scratch}/now")
+    assert sum(some.count() for some in seen) == 3
+    # All slots are cast at once.
+    assert parsed(lines)._jdf.queryExecution().optimizedPlan().toString().count("as array<double>") == 1
+
+
 def test_many_files_share_headers_and_folders(spark, scratch):
     # Made-up lines, each cut off and in a file of its own.
     lines = spark.createDataFrame([(f"{i}.csv", HEADER, "cut off") for i in range(200)], RAW_LINES)

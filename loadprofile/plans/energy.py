@@ -188,9 +188,10 @@ GROUP BY LCLid
 def unpivot_half_hours(spark: SparkSession, root: str) -> DataFrame:
     """Wide daily rows to one row per household and non-NULL half hour, with its start time."""
     rows = tables.meter_days(spark, root).where(F.col("day").isNotNull())
-    long = rows.select("LCLid", "day", F.posexplode(S.values()).alias("slot", "energy"))
-    return long.where(F.col("energy").isNotNull()).select(
-        "LCLid", C.slot_start(F.col("day"), F.col("slot")).alias("ts"), F.col("slot").cast("int"), "energy")
+    # The start times are made before the rows are multiplied, once per day.
+    days = rows.select("LCLid", C.slot_starts(F.col("day")).alias("starts"), S.values().alias("energies"))
+    long = days.select("LCLid", "starts", F.posexplode("energies").alias("slot", "energy"))
+    return long.where(F.col("energy").isNotNull()).select("LCLid", F.get("starts", F.col("slot")).alias("ts"), "slot", "energy")
 
 
 UNPIVOT_HALF_HOURS_SQL = f"""
@@ -205,9 +206,10 @@ def hourly_energy_with_weather(spark: SparkSession, root: str) -> DataFrame:
     rows = distinct_rows(keyed(tables.meter_days(spark, root)))
     hours = [F.struct(F.lit(h).alias("h"), S.slot_sum([f"hh_{2 * h}", f"hh_{2 * h + 1}"]).alias("energy"))
              for h in range(24)]
-    hourly = (rows.select("LCLid", "day", F.inline(F.array(*hours)))
+    hourly = (rows.select("LCLid", C.slot_starts(F.col("day")).alias("starts"), F.array(*hours).alias("hours"))
+              .select("LCLid", "starts", F.inline("hours"))
               .where(F.col("energy").isNotNull())
-              .select("LCLid", C.hour_start(F.col("day"), F.col("h")).alias("ts"), "energy"))
+              .select("LCLid", F.get("starts", 2 * F.col("h")).alias("ts"), "energy"))
     temps = (tables.weather_hourly(spark, root).where(F.col("temperature").isNotNull())
              .groupBy(F.col("time").alias("ts")).agg(F.avg("temperature").alias("temperature")))
     return hourly.join(bounded_broadcast(temps), "ts", "left").select("LCLid", "ts", "energy", "temperature")

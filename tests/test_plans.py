@@ -55,3 +55,9 @@ def test_previous_days_are_shuffled_once(spark, sf001):
     # Removing repeats and averaging versions share one shuffle; the join of these small tables is a broadcast.
     plan = enrich.readings_with_previous_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_start_times_are_made_once_per_day(spark, sf001):
+    for report, generator in ((energy.unpivot_half_hours, "Generate posexplode"), (energy.hourly_energy_with_weather, "Generate inline")):
+        above, below = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().split(generator)
+        assert "timestampadd" not in above and "sequence(" in below

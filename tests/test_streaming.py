@@ -116,3 +116,24 @@ def test_upsert_replayed_after_a_stop_restores_lost_days(spark, data_dir, scratc
     os.rename(f"{staged}/day={day}", f"{scratch}/lost")
     merge(latest, 0)
     assert_same_rows(R.read_staged(spark, staged), root, R.STREAM_LATE_READINGS_UPSERT_SQL)
+
+
+def test_upsert_leaves_few_files_in_a_day(spark, scratch):
+    staged, day = f"{scratch}/staged", F.lit("2023-04-01").cast("date").alias("day")
+    slots = [F.lit(0.5).alias(s) for s in SLOTS]
+    rows = spark.range(160).select(F.format_string("MAC%09d", "id").alias("LCLid"), day, *slots)
+    rows.repartition(16).write.partitionBy("day").parquet(staged)
+    sent = rows.limit(1).withColumn("sent_at", F.lit("2023-05-01").cast(RESENT_DAYS["sent_at"].dataType))
+    sent.select(*RESENT_DAYS.fieldNames()).write.parquet(f"{scratch}/inbox")
+    # Every file is read by a task of its own, as large ones are.
+    small = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.maxPartitionBytes": "1000"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        R.start_upsert_stream(spark, f"{scratch}/inbox", staged, f"{scratch}/ck")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len([f for f in os.listdir(f"{staged}/day=2023-04-01") if f.endswith(".parquet")]) <= R.FILES_PER_DAY
+    assert R.read_staged(spark, staged).count() == 160
